@@ -33,9 +33,10 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
 def write_single_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as exactly one JSON-lines file under ``path``.
 
-    Only for exports that must be one file; the last stage then runs in one task.
+    Only for exports that must be one file. ``repartition(1)`` keeps the upstream stages
+    parallel; only the final write runs in one task.
     """
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.repartition(1).write.mode("overwrite").json(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
