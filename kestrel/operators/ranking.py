@@ -42,3 +42,25 @@ def nest_ranked(df: DataFrame, key: str, rank: str, fields: Sequence[str], name:
     ordered = F.array_sort(F.collect_list(entry))
     strip = F.transform(ordered, lambda e: F.struct(*[e[f].alias(f) for f in fields]))
     return df.groupBy(key).agg(strip.alias(name))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Dense 1-based position of every row in one global order, without a single-task window.
+
+    The rows are range-partitioned and sorted by ``order``; each row takes an id that
+    encodes (partition, position in partition). The table is checkpointed so the
+    partition layout is fixed, then per-partition counts (one row per partition) give
+    each partition's offset, and ``rank = offset + position``.
+    """
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid") - F.shiftleft(part, 33)
+    with_part = ordered.withColumn("_part", part).withColumn("_pos", local)
+    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_off", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_part", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
+    # One row per partition: the broadcast is bounded by the partition count.
+    ranked = with_part.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int")).drop("_mid", "_part", "_pos", "_off")
