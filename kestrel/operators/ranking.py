@@ -44,23 +44,34 @@ def nest_ranked(df: DataFrame, key: str, rank: str, fields: Sequence[str], name:
     return df.groupBy(key).agg(strip.alias(name))
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Dense 1-based position of every row in one global order, without a single-task window.
-
-    The rows are range-partitioned and sorted by ``order``; each row takes an id that
-    encodes (partition, position in partition). The table is checkpointed so the
-    partition layout is fixed, then per-partition counts (one row per partition) give
-    each partition's offset, and ``rank = offset + position``.
+def prefix_sums(df: DataFrame, order: Sequence[Column], columns: Sequence[str],
+                prefix: str = "cum_") -> DataFrame:
+    """Running totals of ``columns`` along one global order, without a single-task window.
+
+    Rows are range-partitioned and sorted by ``order`` and take an id encoding
+    (partition, position). The table is checkpointed so that layout is fixed; one sum
+    per partition (a table of partition-count rows, so its broadcast is bounded) gives
+    each partition's offset, and a window inside each partition adds the rest.
+    The result also holds ``_pos``, the 1-based global position.
     """
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), 33)
-    local = F.col("_mid") - F.shiftleft(part, 33)
-    with_part = ordered.withColumn("_part", part).withColumn("_pos", local)
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_part", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    # One row per partition: the broadcast is bounded by the partition count.
-    ranked = with_part.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int")).drop("_mid", "_part", "_pos", "_off")
+    ordered = ordered.checkpoint(eager=True).withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    totals = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in columns])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in columns],
+    )
+    joined = ordered.join(F.broadcast(offsets), "_part")
+    upto = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined.withColumn("_pos", F.col("_off_n") + F.count(F.lit(1)).over(upto))
+    for c in columns:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_off_{c}") + F.sum(c).over(upto))
+    return out.drop("_mid", "_part", "_off_n", *[f"_off_{c}" for c in columns])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Dense 1-based position of every row in one global order, without a single-task window
+    (see :func:`prefix_sums`)."""
+    return prefix_sums(df, order, []).withColumn(name, F.col("_pos").cast("int")).drop("_pos")
