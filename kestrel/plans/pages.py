@@ -275,10 +275,13 @@ def page_logistic_sweep_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def fit_indexed_pipeline(classifier, max_categories: int, train: DataFrame) -> PipelineModel:
     """Label indexing by frequency, feature indexing and the classifier, fitted on ``train``,
-    followed by a stage restoring predicted indexes to the original labels."""
+    followed by a stage restoring predicted indexes to the original labels.
+
+    Values of a categorical dimension (or labels) unseen in training get an extra index
+    instead of failing the scoring of new rows."""
     fitted = Pipeline(stages=[
-        StringIndexer(inputCol="label_text", outputCol="label_index"),
-        VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=max_categories),
+        StringIndexer(inputCol="label_text", outputCol="label_index", handleInvalid="keep"),
+        VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"),
         classifier.setFeaturesCol("indexed").setLabelCol("label_index"),
     ]).fit(train)
     restore = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=fitted.stages[0].labels)
