@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.functions.vectors import norm, usable
 from kestrel.operators.ranking import top_k_per_group
@@ -40,8 +41,11 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str, unit: bool = False)
     return out.withColumn("dim", F.size("vec"))
 
 
-def _block_count(df: DataFrame, block_rows: int) -> int:
-    return max(1, math.ceil(df.count() / block_rows))
+def _block_count(df: DataFrame, block_rows: int, min_blocks: int = 1) -> int:
+    """Blocks for one side: at most ``block_rows`` vectors each, and at least
+    ``min_blocks`` so that the block pairs keep every core busy."""
+    n = df.count()
+    return max(1, min(max(n, 1), max(math.ceil(n / block_rows), min_blocks)))
 
 
 def _blocks(vectors: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
@@ -82,7 +86,11 @@ def _pair_batches(batches, emit):
 
 
 def _joined(left: DataFrame, right: DataFrame, block_rows: int, upper_only: bool = False) -> DataFrame:
-    n_left, n_right = _block_count(left, block_rows), _block_count(right, block_rows)
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    # Enough block pairs for about two tasks per core: B x B pairs, or B (B + 1) / 2 for a self-join.
+    per_side = math.ceil(math.sqrt(2 * cores * (2 if upper_only else 1)))
+    n_left = _block_count(left, block_rows, per_side)
+    n_right = n_left if upper_only else _block_count(right, block_rows, per_side)
     lb, rb = _blocks(left, n_left, "l"), _blocks(right, n_right, "r")
     first = F.col("l_blk") if upper_only else F.lit(0)
     replicated = lb.withColumn("r_blk", F.explode(F.sequence(first, F.lit(n_right - 1))))
@@ -146,3 +154,21 @@ def pairs_above(items: DataFrame, threshold: float, block_rows: int = DEFAULT_BL
 
     return _joined(items, items, block_rows, upper_only=True).mapInArrow(lambda it: _pair_batches(it, emit),
                                                                           PAIR_SCHEMA)
+
+
+def _dot_batches(batches, left: str, right: str, name: str):
+    for batch in batches:
+        a, b = batch.column(left), batch.column(right)
+        if batch.num_rows == 0:
+            continue
+        A = a.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        B = b.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        dots = np.einsum("ij,ij->i", A, B)
+        yield batch.append_column(name, pa.array(dots, pa.float64()))
+
+
+def with_row_dot(df: DataFrame, left: str, right: str, name: str = "dot") -> DataFrame:
+    """Add the dot product of two equal-length ``array<double>`` columns, computed on
+    Arrow batches with NumPy (many rows of short vectors, no per-row Python)."""
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.DoubleType())])
+    return df.mapInArrow(lambda it: _dot_batches(it, left, right, name), schema)

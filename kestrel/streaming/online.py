@@ -4,6 +4,7 @@ For an event (user u rates movie i with score s at time t):
 
 * candidates are the movies similar to i (factor cosine above the similarity threshold,
   from the offline similarity table) that u has not rated, best 20 by cosine, ties by id;
+  u's ratings are the valid rows of the rating history;
 * u's recent ratings are u's 20 latest ratings: the event itself and the 19 latest
   earlier rating rows of the history;
 * a candidate's predicted score is the similarity-weighted mean of the recent scores,
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.ratings import valid_ratings
-from kestrel.operators.pairs import pairs_above, usable_vectors
+from kestrel.operators.pairs import usable_vectors, with_row_dot
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import run_folder
 from kestrel.sources.ratings import read_ratings
@@ -27,28 +28,53 @@ from kestrel.streaming.rating_events import rating_records
 from kestrel.streaming.runner import run_available
 
 EVENT_KEY = ["kafka_partition", "kafka_offset"]
+MAX_BROADCAST_EVENTS = 2_000_000
 
 
-def similarity_table(ratings: DataFrame, threshold: float = 0.4) -> DataFrame:
-    """(movie_id, other_id, sim) of ALS movie factors with cosine above ``threshold``."""
+def similarity_tables(ratings: DataFrame, threshold: float = 0.4) -> tuple[DataFrame, DataFrame]:
+    """(unit movie factors, similar-movie lists) from ALS fitted on ``ratings``.
+
+    The lists hold, per movie, every other movie with factor cosine above ``threshold``,
+    best first (ties by id) -- the offline similarity table.
+    """
     from kestrel.plans.als import fit_als
+    from kestrel.plans.recommend import similar_items
 
     model = fit_als(ratings)
-    movies = usable_vectors(model.itemFactors, "id", "features", unit=True)
-    return pairs_above(movies, threshold).select(F.col("left_id").alias("movie_id"),
-                                                 F.col("right_id").alias("other_id"), F.col("score").alias("sim"))
-
-
-def recommend_for_events(events: DataFrame, history: DataFrame, sims: DataFrame, k_similar: int = 20,
-                         k_recent: int = 20) -> DataFrame:
-    """Recommendations for a batch of events; see the module description."""
-    ev = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"), F.col("score").alias("event_score"),
-                       F.col("ts").alias("event_ts"))
+    unit = usable_vectors(model.itemFactors, "id", "features", unit=True)
+    sims = similar_items(unit, threshold).select(F.col("item_id").alias("movie_id"), "sims")
+    return unit.select(F.col("id").alias("movie_id"), "vec"), sims
+
+
+def flat_neighbours(sims: DataFrame) -> DataFrame:
+    """(movie_id, pos, cand, sim): the similarity lists with 0-based positions, for serving."""
+    return sims.select("movie_id", F.posexplode("sims").alias("pos", "s")).select(
+        "movie_id", "pos", F.col("s.item_id").alias("cand"), F.col("s.score").alias("sim"))
+
+
+def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame, neighbours: DataFrame,
+                         k_similar: int = 20, k_recent: int = 20, threshold: float = 0.4) -> DataFrame:
+    """Recommendations for a batch of events; see the module description.
+
+    ``neighbours`` is :func:`flat_neighbours` of the similarity lists. A user who rated r
+    movies can exclude at most r entries of a sorted list, so the first ``k_similar + r``
+    entries always hold the best ``k_similar`` unrated ones: only that prefix is joined
+    and checked against the user's ratings. A micro-batch of at most
+    ``MAX_BROADCAST_EVENTS`` events is broadcast, so the neighbour table is streamed
+    past it without a shuffle and a popular movie's events do not meet in one task.
+    """
+    ev = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"),
+                       F.col("score").alias("event_score"), F.col("ts").alias("event_ts"))
     rated = history.select("user_id", F.col("movie_id").alias("cand")).distinct()
-    cands = (ev.join(sims.withColumnRenamed("movie_id", "event_movie").withColumnRenamed("other_id", "cand"),
-                     "event_movie")
-             .join(rated, ["user_id", "cand"], "left_anti"))
-    best = top_k_per_group(cands, EVENT_KEY, [F.desc("sim"), F.asc("cand")], k_similar)
+    rated_count = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
+    limited = ev.join(rated_count, "user_id", "left").select(
+        *EVENT_KEY, "user_id", "event_movie", (F.lit(k_similar) + F.coalesce("n_rated", F.lit(0))).alias("prefix_len"))
+    if events.count() <= MAX_BROADCAST_EVENTS:
+        limited = F.broadcast(limited)
+    prefix = neighbours.join(limited, (neighbours.movie_id == limited.event_movie) & (neighbours.pos < limited.prefix_len))
+    prefix = prefix.select(*EVENT_KEY, "user_id", "event_movie", "pos", "cand", "sim")
+    unrated = prefix.join(rated, ["user_id", "cand"], "left_anti")
+    best = top_k_per_group(unrated, EVENT_KEY, [F.asc("pos")], k_similar)
     earlier = (ev.join(history.select("user_id", F.col("movie_id").alias("r"), F.col("score").alias("r_score"),
                                       F.col("ts").alias("r_ts")), "user_id")
                .filter(F.col("r_ts") <= F.col("event_ts")))
@@ -56,10 +82,11 @@ def recommend_for_events(events: DataFrame, history: DataFrame, sims: DataFrame,
         *EVENT_KEY, "r", "r_score")
     recent = latest.unionByName(ev.select(*EVENT_KEY, F.col("event_movie").alias("r"),
                                           F.col("event_score").alias("r_score")))
-    weights = (best.select(*EVENT_KEY, "cand").join(recent, EVENT_KEY)
-               .join(sims.select(F.col("movie_id").alias("cand"), F.col("other_id").alias("r"), F.col("sim").alias("w")),
-                     ["cand", "r"]))
-    predicted = weights.groupBy(*EVENT_KEY, "cand").agg(
+    pairs = (best.select(*EVENT_KEY, "cand").join(recent, EVENT_KEY)
+             .join(unit.select(F.col("movie_id").alias("cand"), F.col("vec").alias("cv")), "cand")
+             .join(unit.select(F.col("movie_id").alias("r"), F.col("vec").alias("rv")), "r"))
+    pairs = with_row_dot(pairs, "cv", "rv", "w").filter((F.col("w") > threshold) & (F.col("r") != F.col("cand")))
+    predicted = pairs.groupBy(*EVENT_KEY, "cand").agg(
         (F.sum(F.col("w") * F.col("r_score")) / F.sum(F.abs("w"))).alias("predicted_score"))
     return best.join(predicted, EVENT_KEY + ["cand"], "left").select(
         *EVENT_KEY, "user_id", F.col("event_movie").alias("movie_id"), F.col("rank").cast("int"),
@@ -71,12 +98,16 @@ def online_recommendations(spark: SparkSession, topic_path: str, ratings_path: s
     """Fit the offline similarity table from the rating history, then serve every rating
     event of the stream. Returns all recommendations written so far."""
     history = valid_ratings(read_ratings(spark, ratings_path)).select("user_id", "movie_id", "score", "ts")
-    similarity_table(history).write.mode("overwrite").parquet(f"{out_dir}/similarity")
-    sims = spark.read.parquet(f"{out_dir}/similarity")
+    unit, sims = similarity_tables(history)
+    unit.write.mode("overwrite").parquet(f"{out_dir}/movie_factors")
+    sims.write.mode("overwrite").parquet(f"{out_dir}/similarity")
+    flat_neighbours(spark.read.parquet(f"{out_dir}/similarity")).write.mode("overwrite").parquet(
+        f"{out_dir}/neighbours")
+    unit, neighbours = spark.read.parquet(f"{out_dir}/movie_factors"), spark.read.parquet(f"{out_dir}/neighbours")
     events = rating_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        recommend_for_events(batch, history, sims).write.mode("overwrite").parquet(
+        recommend_for_events(batch, history, unit, neighbours).write.mode("overwrite").parquet(
             f"{out_dir}/recommendations/version={batch_id}")
 
     run_available(events, f"{out_dir}/checkpoint", serve, output_mode="append")

@@ -8,16 +8,29 @@ def test_small_case_by_hand(spark):
     history = spark.createDataFrame(
         [(1, 10, 4.0, 100), (1, 11, 2.0, 200), (1, 12, 5.0, 900), (2, 13, 3.0, 50)],
         "user_id long, movie_id long, score double, ts long")
-    pairs = [(20, 30, 0.9), (20, 31, 0.8), (20, 11, 0.7), (30, 10, 0.6), (31, 12, 0.5)]
-    sims = spark.createDataFrame(pairs + [(b, a, s) for a, b, s in pairs], "movie_id long, other_id long, sim double")
+    # Unit vectors in the plane: cosine is the cosine of the angle between them.
+    angles = {20: 0.0, 30: 0.45, 31: 0.64, 11: 0.79, 10: 1.3, 12: 1.2}
+    unit = spark.createDataFrame([(m, [math.cos(a), math.sin(a)]) for m, a in angles.items()],
+                                 "movie_id long, vec array<double>")
+    from kestrel.operators.pairs import usable_vectors
+    from kestrel.plans.recommend import similar_items
+
+    sims = similar_items(usable_vectors(unit, "movie_id", "vec"), 0.4).withColumnRenamed("item_id", "movie_id")
     events = spark.createDataFrame([(0, 7, 1, 20, 3.0, 300)],
                                    "kafka_partition int, kafka_offset long, user_id long, movie_id long, score double, ts long")
-    got = {r.rec_movie_id: r for r in O.recommend_for_events(events, history, sims).collect()}
-    # 11 is already rated; 30 and 31 remain, ranked by similarity to 20.
+    neighbours = O.flat_neighbours(sims)
+    got = {r.rec_movie_id: r for r in O.recommend_for_events(events, history, unit, neighbours).collect()}
+    # 11 and 10 are already rated; 30 and 31 remain, ranked by similarity to 20.
     assert set(got) == {30, 31} and got[30].rank == 1 and got[31].rank == 2
     # Recent: the event (20: 3.0) and earlier rows 10 (4.0), 11 (2.0); row 12 is later than the event.
-    assert math.isclose(got[30].predicted_score, (0.9 * 3.0 + 0.6 * 4.0) / 1.5)
-    assert math.isclose(got[31].predicted_score, 3.0)
+    def w(a, b):
+        c = math.cos(angles[a] - angles[b])
+        return c if c > 0.4 else 0.0
+
+    for cand in (30, 31):
+        num = w(cand, 20) * 3.0 + w(cand, 10) * 4.0 + w(cand, 11) * 2.0
+        den = w(cand, 20) + w(cand, 10) + w(cand, 11)
+        assert math.isclose(got[cand].predicted_score, num / den)
 
 
 def test_job_properties(spark, sf001, tmp_path):
