@@ -24,3 +24,8 @@ def cosine(a: Column, b: Column) -> Column:
 def usable(vec: Column) -> Column:
     """True for a non-empty vector with no null or NaN entry."""
     return vec.isNotNull() & (F.size(vec) > 0) & F.forall(vec, lambda v: v.isNotNull() & ~F.isnan(v))
+
+
+def recs_to_map(recs: Column, key: str, value: str = "score") -> Column:
+    """An array of (key, score) structs as a map from key to score."""
+    return F.map_from_entries(F.transform(recs, lambda r: F.struct(r[key], r[value])))
