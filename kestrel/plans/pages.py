@@ -192,7 +192,8 @@ def _score_runs(runs: list[tuple[str, str, DataFrame, object, str]]) -> DataFram
         return scored.select(F.lit(model_name).alias("model"), F.lit(variant).alias("variant"), "label",
                              "prediction", vector_to_array(score)[1].alias("score"))
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # Small fits are bound by per-job latency, so several run side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
         parts = list(pool.map(fit_one, runs))
     out = parts[0]
     for p in parts[1:]:
