@@ -93,3 +93,12 @@ d AS (SELECT term, count(*) AS df FROM p GROUP BY 1)
 SELECT p.sentence_id, p.term, p.tf, d.df, p.tf * ln((n.n + 1.0) / (d.df + 1.0)) AS weight
 FROM p JOIN d USING (term) CROSS JOIN n
 """
+
+
+def segmented_tfidf_job(spark: SparkSession, data_dir: str, num_features: int = 20) -> DataFrame:
+    """Hashed TF-IDF over dictionary-segmented sentences: segmentation tokens feed
+    HashingTF (MurmurHash3, seed 42) and IDF, as the whitespace pipeline does."""
+    tokens = segment_tokens_job(spark, data_dir)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features).transform(tokens)
+    weighted = IDF(inputCol="tf", outputCol="features").fit(tf).transform(tf)
+    return weighted.select("sentence_id", "label", "tokens", vector_to_array("features").alias("features"))

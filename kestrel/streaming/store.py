@@ -9,7 +9,6 @@ key-value database with idempotent writes could take its place.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +26,19 @@ class KeyedStore:
         """Store the rows of one batch (absolute values) as ``version``."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
-    def _exists(self) -> bool:
-        local = self.path[len("file:"):] if self.path.startswith("file:") else self.path
-        if "://" in local:
-            return True
-        return os.path.isdir(local) and any(n.startswith("version=") for n in os.listdir(local))
+    def _exists(self, spark: SparkSession) -> bool:
+        """Whether any version was written, asked through the Hadoop file system of the path
+        (local folders, HDFS and object stores alike)."""
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return False
+        return any(st.getPath().getName().startswith("version=") for st in fs.listStatus(path))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Latest row per key, considering versions below ``before`` when given."""
-        if not self._exists():
+        if not self._exists(spark):
             return spark.createDataFrame([], self.schema)
         rows = spark.read.schema(T.StructType(self.schema.fields + [T.StructField("version", T.LongType())])).parquet(
             self.path)

@@ -83,3 +83,25 @@ def test_text_classifier_learns(spark, data_root):
     assert r.train_rows == kept.filter("sentence_id % 10 < 7").count()
     assert r.test_rows == kept.filter("sentence_id % 10 >= 7").count()
     assert r.auc >= 0.7
+
+
+def test_segmented_tfidf(spark, sf001):
+    rows = X.segmented_tfidf_job(spark, sf001).collect()
+    n = len(rows)
+    assert n == spark.read.parquet(f"{sf001}/sentences.parquet").filter("sentence is not null").count()
+    assert all(len(r.features) == 20 and min(r.features) >= 0 for r in rows)
+    assert all(sum(r.features) == 0 for r in rows if not r.tokens)
+    # Document frequency per bucket, recomputed from the tokens with Spark's term hashing.
+    from pyspark.ml.feature import HashingTF
+
+    h = HashingTF(numFeatures=20)
+    df = [0] * 20
+    for r in rows:
+        for b in {h.indexOf(t) for t in r.tokens}:
+            df[b] += 1
+    for r in rows:
+        counts = [0] * 20
+        for t in r.tokens:
+            counts[h.indexOf(t)] += 1
+        want = [c * math.log((n + 1) / (df[b] + 1)) for b, c in enumerate(counts)]
+        assert np.allclose(r.features, want)
