@@ -11,15 +11,12 @@ def publish_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int
     """Overwrite ``path`` with ``df`` range-partitioned and sorted on ``keys``.
 
     Files then hold disjoint, sorted key ranges, so Parquet min/max statistics let a
-    point or range lookup on the keys skip every other file and row group.
+    point or range lookup on the keys skip every other file and row group. Without an
+    explicit ``partitions`` the range count follows the shuffle settings and adaptive
+    execution sizes the output files from the data.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
 def save_table(df: DataFrame, name: str, path: str | None = None) -> None:

@@ -3,8 +3,11 @@
 Each micro-batch writes the absolute values of the keys it touched under
 ``<path>/version=<batch id>`` with overwrite, so a replayed batch rewrites the same
 version and changes nothing. Readers resolve, per key, the row of the highest version
-(optionally below a given version). This is the counter store of the pipeline; any
-key-value database with idempotent writes could take its place.
+(optionally below a given version). Every ``snapshot_every`` versions the write holds
+all keys instead of the touched ones and is marked as a full snapshot; readers start
+from the latest snapshot, so reading cost stays bounded as a stream runs for long.
+This is the counter store of the pipeline; any key-value database with idempotent
+writes could take its place.
 """
 
 from __future__ import annotations
@@ -17,31 +20,48 @@ from pyspark.sql import types as T
 
 
 class KeyedStore:
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, snapshot_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.snapshot_every = snapshot_every
+
+    def _fs(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self, spark: SparkSession, folder: str) -> list[int]:
+        """Version numbers of the ``version=<n>`` children of ``folder`` (Hadoop file system)."""
+        p, fs = self._fs(spark, folder)
+        if not fs.exists(p):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        return [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
 
     def write(self, df: DataFrame, version: int) -> None:
         """Store the rows of one batch (absolute values) as ``version``."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/version={version}")
-
-    def _exists(self, spark: SparkSession) -> bool:
-        """Whether any version was written, asked through the Hadoop file system of the path
-        (local folders, HDFS and object stores alike)."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return False
-        return any(st.getPath().getName().startswith("version=") for st in fs.listStatus(path))
+        spark = df.sparkSession
+        rows = df.select(*self.schema.fieldNames())
+        full = bool(self.snapshot_every) and version > 0 and version % self.snapshot_every == 0
+        if full:
+            older = self.read(spark, before=version)
+            rows = older.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+        rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        if full:
+            marker, fs = self._fs(spark, f"{self.path}/_full/version={version}")
+            fs.mkdirs(marker)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Latest row per key, considering versions below ``before`` when given."""
-        if not self._exists(spark):
+        written = [v for v in self._versions(spark, self.path) if before is None or v < before]
+        if not written:
             return spark.createDataFrame([], self.schema)
+        snapshots = [v for v in self._versions(spark, f"{self.path}/_full") if before is None or v < before]
+        start = max(snapshots) if snapshots else min(written)
         rows = spark.read.schema(T.StructType(self.schema.fields + [T.StructField("version", T.LongType())])).parquet(
             self.path)
+        rows = rows.filter(F.col("version") >= start)
         if before is not None:
             rows = rows.filter(F.col("version") < before)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]

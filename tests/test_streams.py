@@ -77,3 +77,23 @@ def test_replayed_batch_is_harmless(spark, sf001, tmp_path):
         os.remove(crc)
     second = rows_of(C.click_counters(spark, f"{sf001}/topic_records.parquet", out))
     assert first == second
+
+
+def test_keyed_store_snapshots(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from kestrel.streaming.store import KeyedStore
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    store = KeyedStore(str(tmp_path / "s"), ["k"], schema, snapshot_every=3)
+    want = {}
+    for version in range(8):
+        rows = [(f"k{(version * 2 + j) % 5}", version * 10 + j) for j in range(2)]
+        store.write(spark.createDataFrame(rows, schema), version)
+        want.update(dict(rows))
+        assert dict(map(tuple, store.read(spark).collect())) == want
+    # Snapshot versions 3 and 6 hold every key known by then.
+    assert spark.read.parquet(str(tmp_path / "s" / "version=6")).count() == 5
+    # Reading as of an earlier version ignores later snapshots.
+    early = dict(map(tuple, store.read(spark, before=2).collect()))
+    assert early == {"k0": 0, "k1": 1, "k2": 10, "k3": 11}
