@@ -10,7 +10,11 @@ MAX_SCORE = 5.0
 
 
 def is_valid_rating(user="user_id", movie="movie_id", score="score", ts="ts") -> Column:
-    """True when ids and score are present, 1 <= score <= 5 and ts is a positive epoch."""
+    """True when ids and score are present, 1 <= score <= 5 and ts is a positive epoch.
+
+    A plain conjunction: every null input makes one of the ``isNotNull`` terms false, so
+    the result is never null, and Catalyst can push each term into the Parquet scan.
+    """
     s = F.col(score)
     return (
         F.col(user).isNotNull()
@@ -21,7 +25,7 @@ def is_valid_rating(user="user_id", movie="movie_id", score="score", ts="ts") ->
         & (s <= MAX_SCORE)
         & F.col(ts).isNotNull()
         & (F.col(ts) > 0)
-    ).eqNullSafe(F.lit(True))
+    )
 
 
 def rejection_reason(user="user_id", movie="movie_id", score="score", ts="ts") -> Column:
