@@ -105,3 +105,49 @@ def test_segmented_tfidf(spark, sf001):
             counts[h.indexOf(t)] += 1
         want = [c * math.log((n + 1) / (df[b] + 1)) for b, c in enumerate(counts)]
         assert np.allclose(r.features, want)
+
+
+def _murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit, written out from the published algorithm for this check."""
+    c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    n = len(data) // 4 * 4
+    for i in range(0, n, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail = data[n:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def test_hashed_buckets_follow_murmur3(spark, sf001):
+    rows = X.sentence_tfidf_hashed_job(spark, sf001).collect()
+    tokens = {r.sentence_id: r.tokens for r in X.tokenize_sentences_job(spark, sf001).collect()}
+    n = len(rows)
+
+    def bucket(t):
+        return _murmur3_32(t.encode("utf-8")) % 20
+
+    df = [0] * 20
+    for toks in tokens.values():
+        for b in {bucket(t) for t in toks}:
+            df[b] += 1
+    for r in rows[:300]:
+        counts = [0] * 20
+        for t in tokens[r.sentence_id]:
+            counts[bucket(t)] += 1
+        want = [c * math.log((n + 1) / (df[b] + 1)) for b, c in enumerate(counts)]
+        assert np.allclose(r.features, want)
