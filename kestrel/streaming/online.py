@@ -52,8 +52,15 @@ def flat_neighbours(sims: DataFrame) -> DataFrame:
         "movie_id", "pos", F.col("s.item_id").alias("cand"), F.col("s.score").alias("sim"))
 
 
+def rated_tables(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(distinct (user_id, cand) pairs rated, rated count per user) of the history."""
+    rated = history.select("user_id", F.col("movie_id").alias("cand")).distinct()
+    return rated, rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
+
+
 def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame, neighbours: DataFrame,
-                         k_similar: int = 20, k_recent: int = 20, threshold: float = 0.4) -> DataFrame:
+                         k_similar: int = 20, k_recent: int = 20, threshold: float = 0.4,
+                         rated: DataFrame | None = None, rated_count: DataFrame | None = None) -> DataFrame:
     """Recommendations for a batch of events; see the module description.
 
     ``neighbours`` is :func:`flat_neighbours` of the similarity lists. A user who rated r
@@ -65,8 +72,8 @@ def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame,
     """
     ev = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"),
                        F.col("score").alias("event_score"), F.col("ts").alias("event_ts"))
-    rated = history.select("user_id", F.col("movie_id").alias("cand")).distinct()
-    rated_count = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
+    if rated is None or rated_count is None:
+        rated, rated_count = rated_tables(history)
     limited = ev.join(rated_count, "user_id", "left").select(
         *EVENT_KEY, "user_id", "event_movie", (F.lit(k_similar) + F.coalesce("n_rated", F.lit(0))).alias("prefix_len"))
     if events.count() <= MAX_BROADCAST_EVENTS:
@@ -104,10 +111,15 @@ def online_recommendations(spark: SparkSession, topic_path: str, ratings_path: s
     flat_neighbours(spark.read.parquet(f"{out_dir}/similarity")).write.mode("overwrite").parquet(
         f"{out_dir}/neighbours")
     unit, neighbours = spark.read.parquet(f"{out_dir}/movie_factors"), spark.read.parquet(f"{out_dir}/neighbours")
+    # The rated sets are static: computed once, not in every micro-batch.
+    rated, rated_count = rated_tables(history)
+    rated.write.mode("overwrite").parquet(f"{out_dir}/rated")
+    rated_count.write.mode("overwrite").parquet(f"{out_dir}/rated_count")
+    rated, rated_count = spark.read.parquet(f"{out_dir}/rated"), spark.read.parquet(f"{out_dir}/rated_count")
     events = rating_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        recommend_for_events(batch, history, unit, neighbours).write.mode("overwrite").parquet(
+        recommend_for_events(batch, history, unit, neighbours, rated=rated, rated_count=rated_count).write.mode("overwrite").parquet(
             f"{out_dir}/recommendations/version={batch_id}")
 
     run_available(events, f"{out_dir}/checkpoint", serve, output_mode="append")
