@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="output folder")
     parser.add_argument("--master", default=None)
     parser.add_argument("--format", default="parquet", help="input format where a job accepts text")
+    parser.add_argument("--movies", default=None, help="catalogue location when --input is a text file")
     parser.add_argument("--jdbc-url", default=None)
     parser.add_argument("--jdbc-table", default=None)
     parser.add_argument("--user", default=None)
@@ -42,8 +43,11 @@ def main(argv: list[str] | None = None) -> int:
 def _ingest(spark, a):
     from kestrel.plans.ratings import ingest_ratings_catalog
 
-    ingest_ratings_catalog(spark, f"{a.input}/movie_ratings.parquet" if a.format == "parquet" else a.input,
-                           f"{a.input}/movies.parquet", a.output, fmt=a.format)
+    if a.format == "parquet":
+        ratings_path, movies_path = f"{a.input}/movie_ratings.parquet", a.movies or f"{a.input}/movies.parquet"
+    else:
+        ratings_path, movies_path = a.input, a.movies
+    ingest_ratings_catalog(spark, ratings_path, movies_path, a.output, fmt="csv" if a.format == "tsv" else a.format)
 
 
 def _statistics(spark, a):
