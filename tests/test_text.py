@@ -151,3 +151,22 @@ def test_hashed_buckets_follow_murmur3(spark, sf001):
             counts[bucket(t)] += 1
         want = [c * math.log((n + 1) / (df[b] + 1)) for b, c in enumerate(counts)]
         assert np.allclose(r.features, want)
+
+
+def _python_tokens(text):
+    import re
+
+    if text == "":
+        return [""]
+    parts = re.split(r"[ \t\n\x0b\f\r]", text.lower())
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokens_match_python(spark, sf001, data_root):
+    for folder in (sf001, f"{data_root}/odd"):
+        texts = {r.sentence_id: r.sentence for r in spark.read.parquet(f"{folder}/sentences.parquet").collect()
+                 if r.sentence is not None}
+        got = {r.sentence_id: r.tokens for r in X.tokenize_sentences_job(spark, folder).collect()}
+        assert got == {i: _python_tokens(t) for i, t in texts.items()}
