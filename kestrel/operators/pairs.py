@@ -41,10 +41,9 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str, unit: bool = False)
     return out.withColumn("dim", F.size("vec"))
 
 
-def _block_count(df: DataFrame, block_rows: int, min_blocks: int = 1) -> int:
-    """Blocks for one side: at most ``block_rows`` vectors each, and at least
-    ``min_blocks`` so that the block pairs keep every core busy."""
-    n = df.count()
+def _block_count(n: int, block_rows: int, min_blocks: int = 1) -> int:
+    """Blocks for a side of ``n`` vectors: at most ``block_rows`` vectors each, and at
+    least ``min_blocks`` so that the block pairs keep every core busy."""
     return max(1, min(max(n, 1), max(math.ceil(n / block_rows), min_blocks)))
 
 
@@ -86,15 +85,25 @@ def _pair_batches(batches, emit):
 
 
 def _joined(left: DataFrame, right: DataFrame, block_rows: int, upper_only: bool = False) -> DataFrame:
+    """Every (left block, right block) pair of equal dimension as one row.
+
+    One side's blocks are copied once per block of the other side; the side whose
+    copies move fewer vectors is the one copied.
+    """
     cores = left.sparkSession.sparkContext.defaultParallelism
     # Enough block pairs for about two tasks per core: B x B pairs, or B (B + 1) / 2 for a self-join.
     per_side = math.ceil(math.sqrt(2 * cores * (2 if upper_only else 1)))
-    n_left = _block_count(left, block_rows, per_side)
-    n_right = n_left if upper_only else _block_count(right, block_rows, per_side)
+    rows_left = left.count()
+    rows_right = rows_left if upper_only else right.count()
+    n_left = _block_count(rows_left, block_rows, per_side)
+    n_right = n_left if upper_only else _block_count(rows_right, block_rows, per_side)
     lb, rb = _blocks(left, n_left, "l"), _blocks(right, n_right, "r")
-    first = F.col("l_blk") if upper_only else F.lit(0)
-    replicated = lb.withColumn("r_blk", F.explode(F.sequence(first, F.lit(n_right - 1))))
-    return replicated.join(rb, ["dim", "r_blk"])
+    if upper_only:
+        return lb.withColumn("r_blk", F.explode(F.sequence(F.col("l_blk"), F.lit(n_right - 1)))).join(
+            rb, ["dim", "r_blk"])
+    if rows_left * n_right <= rows_right * n_left:
+        return lb.withColumn("r_blk", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))).join(rb, ["dim", "r_blk"])
+    return rb.withColumn("l_blk", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1)))).join(lb, ["dim", "l_blk"])
 
 
 def top_k_pairs(left: DataFrame, right: DataFrame, k: int, min_score: float | None = None,

@@ -49,3 +49,24 @@ def test_approx_pairs_recall(spark, data_root):
         assert all(abs(approx[p] - exact[p]) < 1e-9 and approx[p] > 0.4 for p in approx)
         assert all((b, a) in approx for a, b in approx)
         assert len(approx) >= 0.9 * len(exact), (sf, len(approx), len(exact))
+
+
+def test_top_k_pairs_either_side_copied(spark):
+    import numpy as np
+
+    from kestrel.operators.pairs import top_k_pairs
+
+    rng = np.random.default_rng(5)
+    users = [(i, rng.normal(size=4).tolist()) for i in range(40)]
+    items = [(100 + j, rng.normal(size=4).tolist()) for j in range(7)]
+    u = usable_vectors(spark.createDataFrame(users, "id long, v array<double>"), "id", "v")
+    it = usable_vectors(spark.createDataFrame(items, "id long, v array<double>"), "id", "v")
+    want = {}
+    for i, a in users:
+        scores = sorted(((-(np.dot(a, b)), j) for j, b in items))[:3]
+        want[i] = [j for _, j in scores]
+    for block_rows in (3, 1000):
+        got = {}
+        for r in top_k_pairs(u, it, 3, block_rows=block_rows).orderBy("left_id", "rank").collect():
+            got.setdefault(r.left_id, []).append(r.right_id)
+        assert got == want
