@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from kestrel.streaming import clicks as C
 
 from conftest import assert_same_rows

@@ -1,8 +1,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
-
 from kestrel.streaming import clicks as C
 from kestrel.streaming import rating_events as RE
 from kestrel.streaming import words as W

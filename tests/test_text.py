@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from kestrel.operators.metrics import binary_curve_areas
 from kestrel.operators.text import load_dictionary, segment, tokenize
