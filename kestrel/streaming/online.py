@@ -101,16 +101,24 @@ def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame,
 
 
 def online_recommendations(spark: SparkSession, topic_path: str, ratings_path: str, out_dir: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fit the offline similarity table from the rating history, then serve every rating
-    event of the stream. Returns all recommendations written so far."""
+                           max_files_per_trigger: int | None = None,
+                           similarity_dir: str | None = None) -> DataFrame:
+    """Serve every rating event of the stream. Returns all recommendations written so far.
+
+    ``similarity_dir`` names an offline output holding ``movie_factors`` (unit vectors)
+    and ``similarity`` (nested lists); without it both are built first from the rating
+    history with ALS.
+    """
     history = valid_ratings(read_ratings(spark, ratings_path)).select("user_id", "movie_id", "score", "ts")
-    unit, sims = similarity_tables(history)
-    unit.write.mode("overwrite").parquet(f"{out_dir}/movie_factors")
-    sims.write.mode("overwrite").parquet(f"{out_dir}/similarity")
-    flat_neighbours(spark.read.parquet(f"{out_dir}/similarity")).write.mode("overwrite").parquet(
+    if similarity_dir is None:
+        unit, sims = similarity_tables(history)
+        unit.write.mode("overwrite").parquet(f"{out_dir}/movie_factors")
+        sims.write.mode("overwrite").parquet(f"{out_dir}/similarity")
+        similarity_dir = out_dir
+    flat_neighbours(spark.read.parquet(f"{similarity_dir}/similarity")).write.mode("overwrite").parquet(
         f"{out_dir}/neighbours")
-    unit, neighbours = spark.read.parquet(f"{out_dir}/movie_factors"), spark.read.parquet(f"{out_dir}/neighbours")
+    unit = spark.read.parquet(f"{similarity_dir}/movie_factors")
+    neighbours = spark.read.parquet(f"{out_dir}/neighbours")
     # The rated sets are static: computed once, not in every micro-batch.
     rated, rated_count = rated_tables(history)
     rated.write.mode("overwrite").parquet(f"{out_dir}/rated")
@@ -119,8 +127,8 @@ def online_recommendations(spark: SparkSession, topic_path: str, ratings_path: s
     events = rating_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        recommend_for_events(batch, history, unit, neighbours, rated=rated, rated_count=rated_count).write.mode("overwrite").parquet(
-            f"{out_dir}/recommendations/version={batch_id}")
+        recommend_for_events(batch, history, unit, neighbours, rated=rated, rated_count=rated_count).write.mode(
+            "overwrite").parquet(f"{out_dir}/recommendations/version={batch_id}")
 
     run_available(events, f"{out_dir}/checkpoint", serve, output_mode="append")
     return spark.read.parquet(f"{out_dir}/recommendations").drop("version")

@@ -43,3 +43,12 @@ def test_job_properties(spark, sf001, tmp_path):
     assert all((r.user_id, r.rec_movie_id) not in history for r in rows)
     assert all(1 <= r.rank <= 20 and r.similarity > 0.4 for r in rows)
     assert all(r.predicted_score is None or 1.0 - 1e-9 <= r.predicted_score <= 5.0 + 1e-9 for r in rows)
+
+
+def test_reuses_offline_similarity(spark, sf001, tmp_path):
+    first = O.online_recommendations_job(spark, sf001, out_dir=str(tmp_path / "a"))
+    again = O.online_recommendations(spark, f"{sf001}/topic_records.parquet", f"{sf001}/movie_ratings.parquet",
+                                     str(tmp_path / "b"), similarity_dir=str(tmp_path / "a"))
+    key = ["kafka_partition", "kafka_offset", "rank"]
+    assert sorted(map(tuple, first.select(*key, "rec_movie_id").collect())) == \
+        sorted(map(tuple, again.select(*key, "rec_movie_id").collect()))
