@@ -21,3 +21,14 @@ def test_cli_traffic_from_tsv(tmp_path):
     subprocess.run([sys.executable, "-m", "kestrel.cli", "device-traffic", "--input", str(src), "--output", str(out),
                     "--format", "tsv", "--master", "local[2]"], check=True, capture_output=True, timeout=600)
     assert (out / "device_ranking" / "_SUCCESS").exists()
+
+
+def test_cli_stream_jobs(sf0001, tmp_path):
+    topic = f"{sf0001}/topic_records.parquet"
+    for job in ("click-counters", "rating-events"):
+        out = tmp_path / job
+        subprocess.run([sys.executable, "-m", "kestrel.cli", job, "--input", topic, "--output", str(out),
+                        "--master", "local[2]"], check=True, capture_output=True, timeout=600)
+        assert (out / "checkpoint" / "commits").is_dir()
+    assert any(p.name.startswith("version=") for p in (tmp_path / "click-counters" / "counters").iterdir())
+    assert any(p.name.startswith("version=") for p in (tmp_path / "rating-events" / "events").iterdir())
