@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> None:
+def publish_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None,
+                  tiebreak: Sequence[str] = ()) -> None:
     """Overwrite ``path`` with ``df`` range-partitioned and sorted on ``keys``.
 
-    Files then hold disjoint, sorted key ranges, so Parquet min/max statistics let a
-    point or range lookup on the keys skip every other file and row group. Without an
-    explicit ``partitions`` the range count follows the shuffle settings and adaptive
-    execution sizes the output files from the data.
+    Files then hold sorted, nearly disjoint key ranges, so Parquet min/max statistics
+    let a point or range lookup on the keys skip other files and row groups. ``tiebreak``
+    columns extend the range key: a key holding a large share of the rows is then split
+    over several files instead of one oversized task. Without an explicit
+    ``partitions`` the range count follows the shuffle settings and adaptive execution
+    sizes the output files from the data.
     """
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    order = [*keys, *tiebreak]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
 
 def save_table(df: DataFrame, name: str, path: str | None = None) -> None:

@@ -72,3 +72,13 @@ def test_recs_to_map(spark):
 
     df = spark.createDataFrame([([(1, 0.5), (2, 0.25)],)], "recs array<struct<item_id:long,score:double>>")
     assert df.select(recs_to_map(F.col("recs"), "item_id")).collect()[0][0] == {1: 0.5, 2: 0.25}
+
+
+def test_publish_keyed_splits_a_hot_key(spark, tmp_path):
+    # One key holds most rows; the tie-break spreads it over several files.
+    df = spark.range(4000).selectExpr("CASE WHEN id < 3000 THEN 1 ELSE id END AS k", "id AS v")
+    out = str(tmp_path / "hot")
+    publish_keyed(df, out, ["k"], partitions=4, tiebreak=["v"])
+    files = spark.read.parquet(out).selectExpr("input_file_name() AS f", "k").filter("k = 1")
+    assert files.select("f").distinct().count() >= 3
+    assert spark.read.parquet(out).count() == 4000
