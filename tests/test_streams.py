@@ -49,15 +49,20 @@ def test_restart_gives_batch_answer(spark, sf001, tmp_path):
     source = tmp_path / "source"
     source.mkdir()
     out_counters, out_words, out_events = str(tmp_path / "c"), str(tmp_path / "w"), str(tmp_path / "e")
+    out_batches, out_minutes = str(tmp_path / "b"), str(tmp_path / "m")
     for step, f in enumerate(files):
         os.link(f, source / f"topic-{step}.parquet")
         if step in (1, 3):
             counters = C.click_counters(spark, str(source), out_counters, max_files_per_trigger=1)
             running = W.running_word_count(spark, str(source), out_words, max_files_per_trigger=1)
             events = RE.decode_rating_events(spark, str(source), out_events, max_files_per_trigger=1)
+            batches = C.click_batch_totals(spark, str(source), out_batches, max_files_per_trigger=1)
+            minutes = C.clicks_per_minute(spark, str(source), out_minutes, max_files_per_trigger=1)
     assert rows_of(counters) == duckdb_rows(C.CLICK_COUNTERS_SQL, sf001, TABLES)
     assert rows_of(running) == duckdb_rows(W.RUNNING_WORD_COUNT_SQL, sf001, TABLES)
     assert rows_of(events) == duckdb_rows(RE.DECODE_RATING_EVENTS_SQL, sf001, TABLES)
+    assert rows_of(batches) == duckdb_rows(C.CLICK_BATCH_TOTALS_SQL, sf001, TABLES)
+    assert rows_of(minutes) == duckdb_rows(C.CLICKS_PER_MINUTE_SQL, sf001, TABLES)
     # A rerun with nothing new leaves every table unchanged.
     again = C.click_counters(spark, str(source), out_counters)
     assert rows_of(again) == rows_of(counters)
