@@ -29,6 +29,7 @@ from kestrel.streaming.runner import run_available
 
 EVENT_KEY = ["kafka_partition", "kafka_offset"]
 MAX_BROADCAST_EVENTS = 2_000_000
+MAX_BROADCAST_CANDIDATES = 2_000_000
 
 
 def similarity_tables(ratings: DataFrame, threshold: float = 0.4) -> tuple[DataFrame, DataFrame]:
@@ -76,15 +77,24 @@ def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame,
         rated, rated_count = rated_tables(history)
     limited = ev.join(rated_count, "user_id", "left").select(
         *EVENT_KEY, "user_id", "event_movie", (F.lit(k_similar) + F.coalesce("n_rated", F.lit(0))).alias("prefix_len"))
-    if events.count() <= MAX_BROADCAST_EVENTS:
+    small_batch = events.count() <= MAX_BROADCAST_EVENTS
+    if small_batch:
         limited = F.broadcast(limited)
     prefix = neighbours.join(limited, (neighbours.movie_id == limited.event_movie) & (neighbours.pos < limited.prefix_len))
     prefix = prefix.select(*EVENT_KEY, "user_id", "event_movie", "pos", "cand", "sim")
-    unrated = prefix.join(rated, ["user_id", "cand"], "left_anti")
+    if small_batch and prefix.count() <= MAX_BROADCAST_CANDIDATES:
+        # The rated pairs that hit a candidate are found by streaming the rated table past
+        # the (bounded) candidates, so the history is not shuffled in every micro-batch.
+        keys = prefix.select("user_id", "cand").distinct()
+        hits = rated.join(F.broadcast(keys), ["user_id", "cand"])
+        unrated = prefix.join(hits, ["user_id", "cand"], "left_anti")
+    else:
+        unrated = prefix.join(rated, ["user_id", "cand"], "left_anti")
     best = top_k_per_group(unrated, EVENT_KEY, [F.asc("pos")], k_similar)
-    earlier = (ev.join(history.select("user_id", F.col("movie_id").alias("r"), F.col("score").alias("r_score"),
-                                      F.col("ts").alias("r_ts")), "user_id")
-               .filter(F.col("r_ts") <= F.col("event_ts")))
+    past = history.select("user_id", F.col("movie_id").alias("r"), F.col("score").alias("r_score"),
+                          F.col("ts").alias("r_ts"))
+    batch_users = F.broadcast(ev) if small_batch else ev
+    earlier = past.join(batch_users, "user_id").filter(F.col("r_ts") <= F.col("event_ts"))
     latest = top_k_per_group(earlier, EVENT_KEY, [F.desc("r_ts"), F.asc("r")], k_recent - 1, "_n").select(
         *EVENT_KEY, "r", "r_score")
     recent = latest.unionByName(ev.select(*EVENT_KEY, F.col("event_movie").alias("r"),
