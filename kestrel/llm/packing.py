@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import unicodedata
 import zlib
@@ -18,7 +19,8 @@ from kestrel.sources.tables import table
 VOCABULARY = "word_bpe_49k.json"
 LENGTH = 2048
 OPEN_BINS = 16_384
-CACHED = 600_000
+CACHED = 800_000
+TOGETHER = 200
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
 
@@ -59,42 +61,50 @@ class WordEncoder:
             at = cut
 
     def _learn(self, chunks: set[bytes]) -> None:
-        if len(self.chunks) > CACHED:
-            self.chunks.clear()
-        if len(self.known) > CACHED:
-            self.known.clear()
-        texts = {c: c.decode("utf-8") for c in chunks}
         split, other = {}, []
-        for chunk, text in texts.items():
-            if self.plain.fullmatch(text):
+        for chunk in chunks:
+            text = chunk.decode("utf-8")
+            if text.isalpha():
+                split[chunk] = [text]
+            elif self.plain.fullmatch(text):
                 split[chunk] = self.pattern.findall(text)
             else:
-                other.append(chunk)
+                other.append((chunk, text))
         self._learn_words({w for words in split.values() for w in words})
-        for chunk, words in split.items():
-            self.chunks[chunk] = b"".join([self.known[w] for w in words])
-        for chunk, found in zip(other, self.full.encode_batch_fast([texts[c] for c in other], add_special_tokens=False)):
+        known = self.known.__getitem__
+        self.chunks.update({chunk: b"".join(map(known, words)) for chunk, words in split.items()})
+        for (chunk, _), found in zip(other, self.full.encode_batch_fast([t for _, t in other], add_special_tokens=False)):
             self.chunks[chunk] = np.array(found.ids, dtype="<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids as unsigned little-endian 32-bit numbers."""
-        if "<|" in text:  # may hold the names of special tokens, which aren't lower-cased
-            return np.array(self.full.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _chunks(self, text: str) -> list[bytes]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
-        text = text.replace("Σ", "σ").lower()
-        parts = text.encode("utf-8").split()
-        known, ids = self.chunks, []
-        for at in range(0, len(parts), CACHED):
-            some = parts[at : at + CACHED]
-            new = {p for p in some if p not in known}
-            if new:
-                kept = len(known)
-                self._learn(new)
-                if len(known) < kept:
-                    self._learn({p for p in some if p not in known})
-            ids.append(b"".join([known[p] for p in some]))
-        return b"".join(ids)
+        return text.replace("Σ", "σ").lower().encode("utf-8").split()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as unsigned little-endian 32-bit numbers."""
+        for kept in (self.chunks, self.known):
+            if len(kept) > CACHED:  # short chunks are the ones that come back
+                short = {k: v for k, v in kept.items() if len(k) <= 8}
+                kept.clear()
+                kept.update(short if len(short) < CACHED // 2 else {})
+        # Texts that may name special tokens aren't lower-cased as a whole.
+        split = [None if "<|" in t else self._chunks(t) for t in texts]
+        flat = [chunk for parts in split if parts for chunk in parts]
+        ids = list(map(self.chunks.get, flat))
+        new = [i for i, found in enumerate(ids) if found is None]
+        self._learn({flat[i] for i in new})
+        for i in new:
+            ids[i] = self.chunks[flat[i]]
+        out, at = [], 0
+        for text, parts in zip(texts, split):
+            if parts is None:
+                found = self.full.encode(text, add_special_tokens=False).ids
+                out.append(np.array(found, dtype="<u4").tobytes())
+            else:
+                out.append(b"".join(ids[at : at + len(parts)]))
+                at += len(parts)
+        return out
 
 
 class OpenBins:
@@ -164,9 +174,12 @@ def pack_documents(
         _ENCODERS[zlib.crc32(vocabulary.encode())] = encoder
         bins, first = OpenBins(length, open_bins), TaskContext.get().partitionId() << 36
         for frame in frames:
+            gc.disable()  # it would walk the encoder's tables again and again
             rows, ids = [], []
-            for doc, text in zip(frame["doc_id"].array, frame["text"]):
-                encoded = encoder.encode(text or "") + b"\0\0\0\0"
+            texts = [t or "" for t in frame["text"]]
+            encoded_texts = (e for at in range(0, len(texts), TOGETHER) for e in encoder.encode(texts[at : at + TOGETHER]))
+            for doc, encoded in zip(frame["doc_id"].array, encoded_texts):
+                encoded += b"\0\0\0\0"
                 for piece, at in enumerate(range(0, len(encoded), 4 * length)):
                     part = encoded[at : at + 4 * length]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -180,6 +193,7 @@ def pack_documents(
             out["sequence_id"] = [first + number for number, _ in placed]
             out["offset"] = [offset for _, offset in placed]
             out["doc_id"] = out["doc_id"].astype("Int64")
+            gc.enable()
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(run, columns + ", ids array<int>" * with_ids)
