@@ -12,12 +12,9 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.session import run_folder
 from kestrel.sources.tables import table
 
 #: ISO 639-1 codes of the larger families; a language not listed is a family of its own.
@@ -28,8 +25,9 @@ FAMILIES = {
 }
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNKNOWN = "und"
-BUCKETS = 2048
-PER_LANGUAGE = 1500
+BUCKETS = 1024
+EXAMPLES = 6000
+PENALTY = 0.1
 CHUNK = 1 << 20
 
 
@@ -44,13 +42,13 @@ def _hashed(data: np.ndarray) -> Iterable[np.ndarray]:
 
 
 def profile(text: str) -> np.ndarray:
-    """Shares of the hash buckets in a text, with words set off by single blanks."""
+    """Hash bucket frequencies as a unit vector, with words set off by single blanks."""
     data = np.frombuffer(b" " + b" ".join(text.lower().encode("utf-8").split()) + b" ", dtype=np.uint8)
     counts = np.zeros(BUCKETS)
     for at in range(0, len(data), CHUNK):  # neighbouring chunks share three bytes
         for buckets in _hashed(data[at : at + CHUNK + 3]):
             counts += np.bincount(buckets, minlength=BUCKETS)
-    return 100 * counts / max(1.0, counts.sum())
+    return np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
 @dataclass
@@ -76,50 +74,60 @@ class PairwiseVote:
         return self.classes[best], float(least[best])
 
 
-def _fit_pairs(rows: DataFrame, column: str, classes: list[str]) -> PairwiseVote:
+def fit_machine(rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Weights and offset of a linear support vector machine with squared hinge loss.
+
+    Each step solves the least squares problem of the rows inside the margin, until they
+    stay the same.
+    """
+    rows = np.column_stack([rows, np.ones(len(rows), dtype=np.float32)])
+    penalty = np.diag(np.full(rows.shape[1], PENALTY, dtype=np.float32))
+    weights, inside = np.zeros(rows.shape[1], dtype=np.float32), np.ones(len(rows), dtype=bool)
+    for _ in range(10):
+        near = rows[inside]
+        weights = np.linalg.solve(near.T @ near + penalty, near.T @ signs[inside])
+        before, inside = inside, signs * (rows @ weights) < 1
+        if (inside == before).all() or not inside.any():
+            break
+    return weights
+
+
+def _fit_pairs(rows: np.ndarray, names: np.ndarray, classes: list[str]) -> PairwiseVote:
     pairs = list(combinations(range(len(classes)), 2))
-    fitted = [
-        LinearSVC(maxIter=40, regParam=1e-4).fit(
-            rows.where(F.col(column).isin(classes[a], classes[b])).select(
-                (F.col(column) == classes[a]).cast("double").alias("label"), "features"
-            )
-        )
-        for a, b in pairs
-    ]
-    weights = np.array([m.coefficients.toArray() for m in fitted]).reshape(len(pairs), BUCKETS)
-    return PairwiseVote(classes, pairs, weights, np.array([m.intercept for m in fitted]))
+    fitted = np.zeros((len(pairs), BUCKETS + 1), dtype=np.float32)
+    for i, (a, b) in enumerate(pairs):
+        taken = (names == classes[a]) | (names == classes[b])
+        fitted[i] = fit_machine(rows[taken], np.where(names[taken] == classes[a], 1, -1).astype(np.float32))
+    return PairwiseVote(classes, pairs, fitted[:, :-1], fitted[:, -1])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[PairwiseVote, dict[str, PairwiseVote]]:
+def fit_languages(labelled: DataFrame, examples: int = EXAMPLES) -> tuple[PairwiseVote, dict[str, PairwiseVote]]:
     """Fit the family vote and one vote per family on rows of text and lang.
 
-    About ``per_language`` documents of each language are used, chosen by a hash of the text;
-    rows without text or lang teach nothing.
+    About ``examples`` documents are used, as many of each language as there are, chosen by
+    a hash of the text; rows without text or lang teach nothing. Only their vectors of
+    BUCKETS numbers reach the driver.
     """
-    spark = labelled.sparkSession
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return PairwiseVote([UNKNOWN], [], np.empty((0, BUCKETS)), np.empty(0)), {}
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
+    each = examples / len(sizes)
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
 
     def run(frames):
         for frame in frames:
-            yield pd.DataFrame({"lang": frame["lang"], "shares": [profile(t) for t in frame["text"]]})
+            yield pd.DataFrame({"lang": frame["lang"], "profile": [profile(t).tobytes() for t in frame["text"]]})
 
-    folder = run_folder(spark, "languages")
-    labelled.where(draw < share[F.col("lang")]).mapInPandas(run, "lang string, shares array<double>").write.parquet(folder)
-    family = F.create_map(*(F.lit(x) for lang in sizes for x in (lang, FAMILY.get(lang, lang))))
-    rows = spark.read.schema("lang string, shares array<double>").parquet(folder)
-    rows = rows.select("lang", family[F.col("lang")].alias("family"), array_to_vector("shares").alias("features")).persist()
+    sample = labelled.where(draw < share[F.col("lang")]).mapInPandas(run, "lang string, profile binary").toPandas()
+    rows = np.frombuffer(b"".join(sample["profile"]), dtype=np.float32).reshape(-1, BUCKETS)
+    langs = sample["lang"].to_numpy(str)
+    families = np.array([FAMILY.get(lang, lang) for lang in langs])
     members: dict[str, list[str]] = {}
-    for lang in sorted(sizes):
+    for lang in sorted(set(langs.tolist())):
         members.setdefault(FAMILY.get(lang, lang), []).append(lang)
-    try:
-        return _fit_pairs(rows, "family", sorted(members)), {f: _fit_pairs(rows, "lang", m) for f, m in members.items()}
-    finally:
-        rows.unpersist()
+    return _fit_pairs(rows, families, sorted(members)), {f: _fit_pairs(rows, langs, m) for f, m in members.items()}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -182,7 +182,7 @@ def fit_weights(labelled: DataFrame, model: np.ndarray, examples: int = EXAMPLES
     if not words:
         return {}, math.log(share / (1 - share))
     vectors = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="features", minTF=0.0)
-    fitted = LogisticRegression(regParam=2e-3, maxIter=50, standardization=False).fit(vectors.transform(sample).select("features", "label"))
+    fitted = LogisticRegression(regParam=2e-4, maxIter=80, standardization=False).fit(vectors.transform(sample).select("features", "label"))
     return dict(zip(words, fitted.coefficients.toArray().tolist())), fitted.intercept
 
 
