@@ -33,13 +33,14 @@ SWAP, SKIP, BREAK = 1.0, 0.5, 3.0
 STEMS = (4, 5)
 EXAMPLES = 20_000
 FEATURES = 2_000
-CACHED = 600_000
+CACHED = 300_000
+CHUNK = 1 << 20
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 DRAWN_OUT = re.compile(r"(.)\1\1")
 EDGES = ".,;:?\"'`)]}>[{<*%#&=~^_-/\\"
 WORDS = re.compile(r"[^\W\d_]+")
 
-_CODES = np.zeros(256, dtype=np.int64)
+_CODES = np.zeros(256, dtype=np.int32)
 _CODES[ord("a") : ord("z") + 1] = _CODES[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 _CODES[128:] = 27
 
@@ -56,12 +57,13 @@ def character_model(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(size, dtype=np.int64)
         for frame in frames:
             data = np.frombuffer("   ".join(t for t in frame["text"] if t).encode("utf-8"), dtype=np.uint8)
-            codes = _CODES[data]
-            codes = codes[(codes != codes.take(np.arange(-1, len(codes) - 1), mode="wrap")) | (codes > 0) & (codes < 27)]
-            if len(codes) >= ORDER:
-                grams = codes[: len(codes) - ORDER + 1]
-                for i in range(1, ORDER):
-                    grams = grams * LETTERS + codes[i : len(codes) - ORDER + 1 + i]
+            for at in range(0, len(data), CHUNK):
+                codes = _CODES[data[at : at + CHUNK + ORDER - 1]]
+                # Runs of blanks, signs and other letters count as one.
+                codes = codes[np.append(True, codes[1:] != codes[:-1]) | (codes > 0) & (codes < 27)]
+                grams = np.zeros(max(0, len(codes) - ORDER + 1), dtype=np.int32)
+                for i in range(ORDER):
+                    grams = grams * LETTERS + codes[i : len(grams) + i]
                 counts += np.bincount(grams, minlength=size)
         seen = np.flatnonzero(counts)
         yield pd.DataFrame({"gram": seen.astype(np.int32), "n": counts[seen]})
