@@ -19,8 +19,9 @@ from kestrel.sources.tables import table
 VOCABULARY = "word_bpe_49k.json"
 LENGTH = 2048
 OPEN_BINS = 16_384
-CACHED = 800_000
-TOGETHER = 200
+CACHED = 350_000
+TOGETHER = 100
+SORTED = 2_000
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
 
@@ -163,7 +164,7 @@ def pack_documents(
     empty text is the closing id alone. Repeated rows are packed as often as they occur,
     and a null doc_id is kept as it is. An empty table gives an empty result.
 
-    Each task packs the rows it reads, larger pieces of a batch first, so no text is
+    Each task packs the rows it reads, larger pieces of some thousand first, so no text is
     shuffled; a task leaves at most ``open_bins`` sequences partly filled. ``vocabulary``
     is the tokenizer file's text and travels with the task.
     """
@@ -173,7 +174,7 @@ def pack_documents(
         encoder = _ENCODERS.setdefault(zlib.crc32(vocabulary.encode()), None) or WordEncoder(vocabulary)
         _ENCODERS[zlib.crc32(vocabulary.encode())] = encoder
         bins, first = OpenBins(length, open_bins), TaskContext.get().partitionId() << 36
-        for frame in frames:
+        for frame in (f.iloc[at : at + SORTED] for f in frames for at in range(0, len(f), SORTED)):
             gc.disable()  # it would walk the encoder's tables again and again
             rows, ids = [], []
             texts = [t or "" for t in frame["text"]]

@@ -33,7 +33,7 @@ SWAP, SKIP, BREAK = 1.0, 0.5, 3.0
 STEMS = (4, 5)
 EXAMPLES = 20_000
 FEATURES = 2_000
-CACHED = 300_000
+CACHED = 150_000
 CHUNK = 1 << 20
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 DRAWN_OUT = re.compile(r"(.)\1\1")
