@@ -20,7 +20,8 @@ VOCABULARY = "word_bpe_49k.json"
 LENGTH = 2048
 OPEN_BINS = 16_384
 CACHED = 350_000
-TOGETHER = 100
+TOGETHER = 400
+REMEMBERED = 10
 SORTED = 2_000
 _ENCODERS: dict[int, "WordEncoder"] = {}
 
@@ -28,8 +29,8 @@ _ENCODERS: dict[int, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of whole texts for a vocabulary that splits words at white space.
 
-    Ids of a chunk between white space don't depend on its neighbours, so they are kept
-    and looked up when the chunk comes again. Chunks of letters, digits and ASCII signs are
+    Ids of a chunk between white space don't depend on its neighbours, so those of short
+    chunks are kept and looked up when the chunk comes again. Chunks of letters, digits and ASCII signs are
     cut into words by the vocabulary's own pattern and new words are encoded together;
     everything else goes through the full tokenizer.
     """
@@ -45,23 +46,20 @@ class WordEncoder:
         self.ends = np.zeros(max(vocab.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.chunks: dict[bytes, bytes] = {}
-        self.known: dict[str, bytes] = {}
 
-    def _learn_words(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        lines = [" ".join(new[i : i + 256]) for i in range(0, len(new), 256)]
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of distinct words, encoded in lines and cut at the ids that end a word."""
+        lines = [" ".join(words[i : i + 256]) for i in range(0, len(words), 256)]
         if not lines:
-            return
+            return {}
         ids = np.concatenate([e.ids for e in self.words.encode_batch_fast(lines, add_special_tokens=False)])
-        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        if len(cuts) != len(new):
+        cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(cuts) != len(words):
             raise ValueError("the vocabulary doesn't mark the ends of words")
-        raw, at = ids.astype("<u4").tobytes(), 0
-        for word, cut in zip(new, cuts):
-            self.known[word] = raw[4 * at : 4 * cut]
-            at = cut
+        raw = ids.astype("<u4").tobytes()
+        return {word: raw[a:b] for word, a, b in zip(words, [0, *cuts], cuts)}
 
-    def _learn(self, chunks: set[bytes]) -> None:
+    def _new(self, chunks: set[bytes]) -> dict[bytes, bytes]:
         split, other = {}, []
         for chunk in chunks:
             text = chunk.decode("utf-8")
@@ -71,11 +69,11 @@ class WordEncoder:
                 split[chunk] = self.pattern.findall(text)
             else:
                 other.append((chunk, text))
-        self._learn_words({w for words in split.values() for w in words})
-        known = self.known.__getitem__
-        self.chunks.update({chunk: b"".join(map(known, words)) for chunk, words in split.items()})
-        for (chunk, _), found in zip(other, self.full.encode_batch_fast([t for _, t in other], add_special_tokens=False)):
-            self.chunks[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+        ids = self._words(list({w for words in split.values() for w in words})).__getitem__
+        found = {chunk: b"".join(map(ids, words)) for chunk, words in split.items()}
+        for (chunk, _), full in zip(other, self.full.encode_batch_fast([t for _, t in other], add_special_tokens=False)):
+            found[chunk] = np.array(full.ids, dtype="<u4").tobytes()
+        return found
 
     def _chunks(self, text: str) -> list[bytes]:
         if not text.isascii():
@@ -84,19 +82,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned little-endian 32-bit numbers."""
-        for kept in (self.chunks, self.known):
-            if len(kept) > CACHED:  # short chunks are the ones that come back
-                short = {k: v for k, v in kept.items() if len(k) <= 8}
-                kept.clear()
-                kept.update(short if len(short) < CACHED // 2 else {})
+        if len(self.chunks) > CACHED:
+            self.chunks.clear()
         # Texts that may name special tokens aren't lower-cased as a whole.
         split = [None if "<|" in t else self._chunks(t) for t in texts]
         flat = [chunk for parts in split if parts for chunk in parts]
         ids = list(map(self.chunks.get, flat))
         new = [i for i, found in enumerate(ids) if found is None]
-        self._learn({flat[i] for i in new})
+        learnt = self._new({flat[i] for i in new})
         for i in new:
-            ids[i] = self.chunks[flat[i]]
+            ids[i] = learnt[flat[i]]
+        # Longer chunks seldom come again.
+        self.chunks.update({chunk: found for chunk, found in learnt.items() if len(chunk) <= REMEMBERED})
         out, at = [], 0
         for text, parts in zip(texts, split):
             if parts is None:
