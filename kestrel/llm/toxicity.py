@@ -23,9 +23,21 @@ from kestrel.sources.tables import table
 
 #: Letters that digits and signs stand for.
 LOOKALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
-}
+    "0": "o",
+    "1": "il",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "(": "c",
+}
 SEPARATORS = set(" .-_*~'/\\,:;#%&=^")
 LETTERS = 28  # a blank, a to z, any other letter
 ORDER = 4
