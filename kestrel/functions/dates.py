@@ -22,7 +22,10 @@ def year_month(seconds: Column) -> Column:
 
 def as_utc_text(ts: Column) -> Column:
     """Render an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    seconds = F.unix_seconds(ts)
+    of_day = F.pmod(seconds, F.lit(86400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(of_day / 3600), F.floor(of_day % 3600 / 60), of_day % 60)
+    return F.when(ts.isNotNull(), F.concat_ws(" ", utc_date_of_epoch_seconds(seconds).cast("string"), clock))
 
 
 # Access-log stamp: day/month-abbreviation/year:hour:minute:second and a numeric offset.

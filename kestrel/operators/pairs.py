@@ -2,8 +2,8 @@
 
 Scoring every (left, right) pair one row at a time would materialise |L| x |R| rows.
 Instead each side is cut into blocks of at most ``block_rows`` vectors, held as one row
-with an id array and a vector matrix. A left block is replicated once per right block
-of the same dimension and the two are equi-joined on (dim, right block), so each task
+with an id array and a vector matrix. Blocks are replicated once per block of
+the other side and equi-joined on (dim, left block, right block), so each task
 multiplies two small matrices with NumPy inside ``mapInArrow`` and emits only what the
 caller keeps: the local top-k per left id, the pairs above a threshold, or (for a full
 ranking) every score. Work stays quadratic, as the semantics require, but rows and
@@ -87,8 +87,8 @@ def _pair_batches(batches, emit):
 def _joined(left: DataFrame, right: DataFrame, block_rows: int, upper_only: bool = False) -> DataFrame:
     """Every (left block, right block) pair of equal dimension as one row.
 
-    One side's blocks are copied once per block of the other side; the side whose
-    copies move fewer vectors is the one copied.
+    Both sides' blocks are copied once per block of the other side and meet on both
+    block numbers, so the pairs, not the blocks of one side, spread over the cluster.
     """
     cores = left.sparkSession.sparkContext.defaultParallelism
     # Enough block pairs for about two tasks per core: B x B pairs, or B (B + 1) / 2 for a self-join.
@@ -98,12 +98,14 @@ def _joined(left: DataFrame, right: DataFrame, block_rows: int, upper_only: bool
     n_left = _block_count(rows_left, block_rows, per_side)
     n_right = n_left if upper_only else _block_count(rows_right, block_rows, per_side)
     lb, rb = _blocks(left, n_left, "l"), _blocks(right, n_right, "r")
-    if upper_only:
-        return lb.withColumn("r_blk", F.explode(F.sequence(F.col("l_blk"), F.lit(n_right - 1)))).join(
-            rb, ["dim", "r_blk"])
-    if rows_left * n_right <= rows_right * n_left:
-        return lb.withColumn("r_blk", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))).join(rb, ["dim", "r_blk"])
-    return rb.withColumn("l_blk", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1)))).join(lb, ["dim", "l_blk"])
+    first = F.col("l_blk") if upper_only else F.lit(0)
+    last = F.col("r_blk") if upper_only else F.lit(n_left - 1)
+    lb = lb.withColumn("r_blk", F.explode(F.sequence(first, F.lit(n_right - 1))))
+    rb = rb.withColumn("l_blk", F.explode(F.sequence(F.lit(0), last)))
+    # Spread by pair, with several partitions a pair so that few pairs share a task.
+    pairs = n_left * (n_left + 1) // 2 if upper_only else n_left * n_right
+    key = ["dim", "l_blk", "r_blk"]
+    return lb.repartition(2 * pairs, *key).join(rb.repartition(2 * pairs, *key), key)
 
 
 def top_k_pairs(left: DataFrame, right: DataFrame, k: int, min_score: float | None = None,

@@ -6,7 +6,6 @@ from pyspark.ml.feature import Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_WORDS = 2_000_000
 
 
 def tokenize(df: DataFrame, text: str, out: str = "tokens") -> DataFrame:
@@ -43,7 +42,7 @@ def load_dictionary(lexicon: DataFrame, word: str = "word", min_length: int = 2)
     return lexicon.select(trimmed.alias("word")).filter(F.length("word") >= min_length).distinct()
 
 
-def _candidates(text: Column, max_len: int, min_len: int) -> Column:
+def _candidates(text: Column, lengths: list[int]) -> Column:
     """Array of (start, length, substring) for every substring of the given lengths."""
     def at_length(n):
         starts = F.sequence(F.lit(1), F.length(text) - n + 1)
@@ -52,8 +51,7 @@ def _candidates(text: Column, max_len: int, min_len: int) -> Column:
         empty = F.array().cast("array<struct<start:int,len:int,word:string>>")
         return F.when(F.length(text) >= n, grams).otherwise(empty)
 
-    lengths = [F.lit(n) for n in range(min_len, max_len + 1)]
-    return F.flatten(F.array(*[at_length(n) for n in lengths]))
+    return F.flatten(F.transform(F.array(*map(F.lit, lengths)), at_length))
 
 
 def segment(docs: DataFrame, dictionary: DataFrame, doc: str, text: str, keep: list[str] | None = None,
@@ -61,19 +59,16 @@ def segment(docs: DataFrame, dictionary: DataFrame, doc: str, text: str, keep: l
     """Every dictionary word occurring in ``text``, overlaps included, by start then length.
 
     Each text is expanded into its substrings of dictionary word lengths and matched
-    with an equi-join against the dictionary (broadcast when its size is within bounds,
-    otherwise shuffled). Tokens are regathered per document with a partial
+    with an equi-join against the dictionary. Tokens are regathered per document with a partial
     ``collect_list``, so each document leaves its map task as one row. Documents without
     a match keep an empty list. With ``sep`` the tokens are joined into one string.
     """
     keep = keep or []
-    stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("word")).alias("m")).collect()[0]
-    max_len = int(stats["m"] or min_length)
+    sizes = dictionary.select(F.length("word").alias("n")).where(F.col("n") >= min_length).distinct()
+    lengths = sorted(r["n"] for r in sizes.collect()) or [min_length]
     dict_side = dictionary.select("word", F.lit(True).alias("_hit"))
-    if (stats["n"] or 0) <= MAX_BROADCAST_WORDS:
-        dict_side = F.broadcast(dict_side)
     base = docs.filter(F.col(text).isNotNull()).select(doc, *keep, text)
-    grams = base.select(doc, *keep, F.explode_outer(_candidates(F.col(text), max_len, min_length)).alias("g"))
+    grams = base.select(doc, *keep, F.explode_outer(_candidates(F.col(text), lengths)).alias("g"))
     grams = grams.select(doc, *keep, F.col("g.start").alias("start"), F.col("g.len").alias("len"),
                          F.col("g.word").alias("word"))
     matched = grams.join(dict_side, "word", "left")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import EPOCH_TEXT, as_utc_text, log_stamp, parse_log_stamp
 from kestrel.operators.ranking import global_rank
+from kestrel.session import run_folder
 from kestrel.sources.files import TRAFFIC_SCHEMA, read_delimited
 from kestrel.sources.tables import table
 
@@ -58,3 +59,31 @@ def access_log_times(log: DataFrame) -> DataFrame:
 
 def access_log_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_log_times(table(spark, data_dir, "access_log"))
+
+
+#: client, two fields, [stamp], "request", status and size, one blank apart; more may follow a blank.
+ACCESS_LINE = r'(?s)^(\S+) \S+ \S+ \[([^\]]*)\] "[^"]*" ([0-9]{3}) ([0-9]+|-)(?: .*)?$'
+
+
+def access_log_report(log: DataFrame, out_dir: str) -> DataFrame:
+    """Requests, distinct clients, bytes and failed requests per UTC hour.
+
+    Lines of another form, or whose stamp is no real time, are written to
+    ``<out_dir>/quarantine`` with their line_id.
+    """
+    def part(number: int) -> Column:
+        return F.regexp_extract("line", ACCESS_LINE, number)
+
+    size = F.when(part(4) == "-", F.lit(0)).otherwise(part(4).try_cast("long"))
+    rows = log.select("line_id", "line", part(1).alias("client"), parse_log_stamp(part(2)).alias("at"),
+                      part(3).try_cast("int").alias("status"), size.alias("size"))
+    readable = F.col("at").isNotNull() & F.col("status").isNotNull() & F.col("size").isNotNull()
+    rows.filter(~readable).select("line_id", "line").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600)
+    return rows.filter(readable).groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients"), F.sum("size").alias("bytes"),
+        F.count_if(F.col("status") >= 400).alias("failed"))
+
+
+def access_log_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return access_log_report(table(spark, data_dir, "access_log"), out_dir or run_folder(spark, "access_log_report"))

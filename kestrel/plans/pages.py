@@ -274,14 +274,16 @@ def page_logistic_sweep_job(spark: SparkSession, data_dir: str, out_dir: str | N
 # ---------------------------------------------------------------- hold-out pipelines
 
 
-def fit_indexed_pipeline(classifier, max_categories: int, train: DataFrame) -> PipelineModel:
+def fit_indexed_pipeline(classifier, max_categories: int, train: DataFrame, labelled: DataFrame) -> PipelineModel:
     """Label indexing by frequency, feature indexing and the classifier, fitted on ``train``,
     followed by a stage restoring predicted indexes to the original labels.
 
-    Values of a categorical dimension (or labels) unseen in training get an extra index
-    instead of failing the scoring of new rows."""
+    Labels are indexed over all ``labelled`` rows, so the model has their classes and no
+    other. Values of a categorical dimension unseen in training get an extra index instead
+    of failing the scoring of new rows."""
+    labels = StringIndexer(inputCol="label_text", outputCol="label_index").fit(labelled)
     fitted = Pipeline(stages=[
-        StringIndexer(inputCol="label_text", outputCol="label_index", handleInvalid="keep"),
+        labels,
         VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"),
         classifier.setFeaturesCol("indexed").setLabelCol("label_index"),
     ]).fit(train)
@@ -299,7 +301,7 @@ def page_logistic_holdout(spark: SparkSession, pages: DataFrame, model_dir: str,
     """Index, train logistic regression (reg 0.5, elastic net 0.8) on 70%, evaluate 30%."""
     train, test = _holdout(pages, seed)
     lr = LogisticRegression(maxIter=10, regParam=0.5, elasticNetParam=0.8)
-    model = fit_indexed_pipeline(lr, 20, train)
+    model = fit_indexed_pipeline(lr, 20, train, train.unionByName(test))
     model.write().overwrite().save(model_dir)
     predicted = model.transform(test).withColumn("restored", F.col("predicted_label").cast("double"))
     scored = predicted.select("label", F.col("restored").alias("prediction"))
@@ -320,7 +322,7 @@ def page_tree_holdout(spark: SparkSession, pages: DataFrame, out_dir: str, seed:
     """Index, train a Gini tree (depth 5, 32 bins) on 70%, report test error; write the tree."""
     train, test = _holdout(pages, seed)
     tree = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32)
-    model = fit_indexed_pipeline(tree, 4, train)
+    model = fit_indexed_pipeline(tree, 4, train, train.unionByName(test))
     description = model.stages[2].toDebugString
     print(description)
     spark.createDataFrame([(description,)], "value string").write.mode("overwrite").text(f"{out_dir}/tree")

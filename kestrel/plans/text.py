@@ -74,7 +74,8 @@ def text_logistic_holdout_job(spark: SparkSession, data_dir: str, num_features:
     train = sentences.filter(F.col("sentence_id") % 10 < 7)
     test = sentences.filter(F.col("sentence_id") % 10 >= 7)
     pipeline = Pipeline(stages=hashed_tf_idf(sentences, "sentence", num_features, binary=True).getStages()
-                        + [LogisticRegression(regParam=reg, featuresCol="features", labelCol="label")])
+                        + [LogisticRegression(regParam=reg, featuresCol="features", labelCol="label",
+                                             standardization=False)])
     model = pipeline.fit(train)
     scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("score"))
     areas = binary_curve_areas(scored, "score", "label")

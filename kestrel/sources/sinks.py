@@ -31,13 +31,18 @@ def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
+#: JSON's own default keeps milliseconds only.
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def write_single_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as exactly one JSON-lines file under ``path``.
 
     Only for exports that must be one file. ``repartition(1)`` keeps the upstream stages
     parallel; only the final write runs in one task.
     """
-    df.repartition(1).write.mode("overwrite").json(path)
+    df.repartition(1).write.mode("overwrite").option("timestampNTZFormat", EXACT_TIME).option(
+        "timestampFormat", f"{EXACT_TIME}XXX").json(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:

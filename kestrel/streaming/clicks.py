@@ -17,6 +17,8 @@ from kestrel.streaming.sources import topic_stream
 from kestrel.streaming.store import KeyedStore
 
 CLICK_TOPIC = "user_events"
+#: 9999-12-31 23:59:59.999 UTC, the end of the timestamp type's range.
+LAST_MILLISECOND = 253_402_300_799_999
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -33,18 +35,26 @@ def decode_clicks(records: DataFrame) -> DataFrame:
 
     The payload is parsed as VARIANT, which keeps JSON token types: a click count
     written as a number (3 or 3.0) is accepted, the text "3" is not. uid must be a
-    non-empty string, event_time a digit string (epoch ms), os_type a string, and
-    click_count a whole number from 0 to 9.
+    non-empty string, event_time a digit string (epoch ms, up to the year 9999), os_type a
+    string, and click_count a whole number from 0 to 9.
+
+    The parser ignores text after a value, so the payload is parsed as the first of two
+    elements. The second is a mark made from the payload: when it isn't found in its place,
+    the payload was more or less than one value.
     """
-    v = F.try_parse_json(F.col("value"))
+    mark = F.xxhash64("value")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
     uid = F.try_variant_get(v, "$.uid", "string")
     event_ms = F.try_variant_get(v, "$.event_time", "string")
     os_type = F.try_variant_get(v, "$.os_type", "string")
     count = F.try_variant_get(v, "$.click_count", "double")
+    event_long = F.when(event_ms.try_cast("long") <= LAST_MILLISECOND, event_ms.try_cast("long"))
     ok = (
         F.schema_of_variant(v).startswith("OBJECT")
         & (_json_type(v, "$.uid") == "STRING") & (F.length(uid) > 0)
-        & (_json_type(v, "$.event_time") == "STRING") & event_ms.rlike("^[0-9]+$") & event_ms.try_cast("long").isNotNull()
+        & (_json_type(v, "$.event_time") == "STRING") & event_ms.rlike("^[0-9]+$") & event_long.isNotNull()
         & (_json_type(v, "$.os_type") == "STRING")
         & _is_number(_json_type(v, "$.click_count")) & (count == F.floor(count)) & (count >= 0) & (count <= 9)
     )
@@ -52,7 +62,7 @@ def decode_clicks(records: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts", "value",
         F.coalesce(ok, F.lit(False)).alias("ok"),
         uid.alias("uid"),
-        F.timestamp_millis(event_ms.try_cast("long")).alias("event_time"),
+        F.timestamp_millis(event_long).alias("event_time"),
         os_type.alias("os_type"),
         count.cast("long").alias("click_count"),
     )
@@ -106,18 +116,20 @@ BATCH_TOTALS_SCHEMA = T.StructType([
 
 
 def click_batch_totals(spark: SparkSession, topic_path: str, out_dir: str, seconds: int = 10,
-                       late_delay: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Events and click sum per (batch interval, os_type), kept in a keyed store.
 
-    A streaming aggregation in update mode holds the running totals of open intervals in
-    checkpointed state; the watermark on broker time lets closed intervals leave state.
+    Each micro-batch is reduced to sums, which are added to what earlier ones stored, so
+    records count whatever order they come in.
     """
     store = KeyedStore(f"{out_dir}/store", ["batch_start", "os_type"], BATCH_TOTALS_SCHEMA)
-    events = valid_clicks(spark, topic_path, max_files_per_trigger).withWatermark("kafka_ts", late_delay)
-    totals = events.groupBy(F.window("kafka_ts", f"{seconds} seconds").alias("w"), "os_type").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks"))
-    totals = totals.select(F.col("w.start").alias("batch_start"), "os_type", "events", "clicks")
-    run_available(totals, f"{out_dir}/checkpoint", lambda df, i: store.write(df, i))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch.groupBy(batch_start(F.col("kafka_ts"), seconds).alias("batch_start"), "os_type").agg(
+            F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id)
+
+    run_available(valid_clicks(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", add,
+                  output_mode="append")
     return store.read(spark)
 
 
@@ -253,16 +265,19 @@ def clicks_per_minute(spark: SparkSession, topic_path: str, out_dir: str, latene
     """Events and clicks per event-time minute and os_type.
 
     Events whose broker time is more than ``lateness`` after their event time are left
-    out; the same delay is the watermark, so minutes older than it leave the state.
+    out, and no others: the sums of each micro-batch are added to stored ones, so the
+    watermark of the same delay has no state to close and one event with a wrong date
+    can't make later ones late.
     """
     events = valid_clicks(spark, topic_path, max_files_per_trigger)
     on_time = events.filter(F.col("kafka_ts") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
-    minutes = (on_time.withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", "1 minute").alias("w"), "os_type")
-               .agg(F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks"))
-               .select(F.col("w.start").alias("window_start"), "os_type", "events", "clicks"))
     store = KeyedStore(f"{out_dir}/store", ["window_start", "os_type"], MINUTE_SCHEMA)
-    run_available(minutes, f"{out_dir}/checkpoint", lambda df, i: store.write(df, i))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch.groupBy(batch_start(F.col("event_time"), 60).alias("window_start"), "os_type").agg(
+            F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id)
+
+    run_available(on_time.withWatermark("event_time", lateness), f"{out_dir}/checkpoint", add, output_mode="append")
     return store.read(spark)
 
 

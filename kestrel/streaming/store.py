@@ -52,6 +52,20 @@ class KeyedStore:
             marker, fs = self._fs(spark, f"{self.path}/_full/version={version}")
             fs.mkdirs(marker)
 
+    def add(self, sums: DataFrame, version: int) -> None:
+        """Add a batch's sums (one row per key) to the values of earlier versions.
+
+        Only versions below ``version`` are read, so replaying the batch writes the same
+        values again, and a key may get more at any later time.
+        """
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        older = self.read(sums.sparkSession, before=version).select(*self.keys, *(F.col(c).alias(f"_{c}") for c in values))
+        same = F.lit(True)
+        for key in self.keys:
+            same = same & sums[key].eqNullSafe(older[key])
+        total = [(sums[c] + F.coalesce(older[f"_{c}"], F.lit(0))).alias(c) for c in values]
+        self.write(sums.join(older, same, "left").select(*(sums[k] for k in self.keys), *total), version)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Latest row per key, considering versions below ``before`` when given."""
         written = [v for v in self._versions(spark, self.path) if before is None or v < before]

@@ -30,25 +30,23 @@ RUNNING_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructFi
 
 
 def batch_word_count(spark: SparkSession, topic_path: str, out_dir: str, seconds: int = 20,
-                     late_delay: str = "1 hour", max_files_per_trigger: int | None = None,
-                     show: bool = False) -> DataFrame:
+                     max_files_per_trigger: int | None = None, show: bool = False) -> DataFrame:
     """Counts per (batch interval of broker time, word), reset every interval.
 
-    Each micro-batch publishes the updated intervals' counts to a keyed store (and
-    prints them with ``show``).
+    Each micro-batch adds its counts to those stored for their intervals (and prints its
+    own with ``show``), so lines count whatever order they come in.
     """
     store = KeyedStore(f"{out_dir}/store", ["batch_start", "word"], BATCH_SCHEMA)
-    counts = (words(_lines(spark, topic_path, max_files_per_trigger)).withWatermark("kafka_ts", late_delay)
-              .groupBy(F.window("kafka_ts", f"{seconds} seconds").alias("w"), "word")
-              .agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("batch_start"), "word", "count"))
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        store.write(df, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("kafka_ts", f"{seconds} seconds").start.alias("batch_start"), "word").agg(
+            F.count(F.lit(1)).alias("count"))
+        store.add(counts, batch_id)
         if show:
-            df.orderBy("batch_start", F.desc("count")).show(20, truncate=False)
+            counts.orderBy("batch_start", F.desc("count")).show(20, truncate=False)
 
-    run_available(counts, f"{out_dir}/checkpoint", publish)
+    run_available(words(_lines(spark, topic_path, max_files_per_trigger)), f"{out_dir}/checkpoint", publish,
+                  output_mode="append")
     return store.read(spark)
 
 

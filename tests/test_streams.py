@@ -1,6 +1,8 @@
 import glob
 import os
 
+import pytest
+
 from kestrel.streaming import clicks as C
 from kestrel.streaming import rating_events as RE
 from kestrel.streaming import words as W
@@ -100,3 +102,43 @@ def test_keyed_store_snapshots(spark, tmp_path):
     # Reading as of an earlier version ignores later snapshots.
     early = dict(map(tuple, store.read(spark, before=2).collect()))
     assert early == {"k0": 0, "k1": 1, "k2": 10, "k3": 11}
+
+
+def test_no_record_is_lost_in_any_order(spark, sf001, tmp_path):
+    """Newest file first, one file per micro-batch, with one event dated far ahead."""
+    staged, source = tmp_path / "staged", tmp_path / "source"
+    staged.mkdir()
+    source.mkdir()
+    files = _split_topic(spark, f"{sf001}/topic_records.parquet", str(staged), 4)
+    # Made-up record: a valid click whose clock is decades ahead.
+    ahead = '{"uid": "ahead", "event_time": "4102444800000", "os_type": "x", "click_count": 1}'
+    first = spark.read.parquet(files[0]).limit(1)
+    made = first.selectExpr("'user_events' topic", "99 kafka_partition", "0L kafka_offset", "kafka_ts", "'k' record_key",
+                            f"'{ahead}' value")
+    made.coalesce(1).write.parquet(str(staged / "ahead.dir"))
+    order = [glob.glob(str(staged / "ahead.dir" / "*.parquet"))[0], *reversed(files)]
+    for step, f in enumerate(order):
+        os.link(f, source / f"topic-{step}.parquet")
+        os.utime(source / f"topic-{step}.parquet", (1_600_000_000 + step, 1_600_000_000 + step))
+    folder = f"file://{source}"
+    minutes = C.clicks_per_minute(spark, folder, str(tmp_path / "m"), max_files_per_trigger=1).filter("os_type != 'x'")
+    assert rows_of(minutes) == duckdb_rows(C.CLICKS_PER_MINUTE_SQL, sf001, TABLES)
+    batches = C.click_batch_totals(spark, folder, str(tmp_path / "b"), max_files_per_trigger=1).filter("os_type != 'x'")
+    assert rows_of(batches) == duckdb_rows(C.CLICK_BATCH_TOTALS_SQL, sf001, TABLES)
+    counts = W.batch_word_count(spark, folder, str(tmp_path / "w"), max_files_per_trigger=1)
+    assert rows_of(counts) == duckdb_rows(W.BATCH_WORD_COUNT_SQL, sf001, TABLES)
+
+
+def test_missing_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="(?i)does not exist|no such file"):
+        C.click_batch_totals(spark, f"file://{tmp_path}/none", str(tmp_path / "out"))
+
+
+def test_click_payload_is_one_object(spark):
+    # Made-up payloads: one valid click, then the same with more text or an impossible time.
+    good = '{"uid": "u", "event_time": "1477958437000", "os_type": "x", "click_count": 3.0}'
+    values = [good, f" {good} ", good + " x", good + good, f"{good}, 1", f"{good}], [1", "[]", "", None,
+              good.replace("1477958437000", "9" * 18)]
+    df = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                               "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+    assert [r.ok for r in C.decode_clicks(df).orderBy("kafka_offset").collect()] == [True] * 2 + [False] * 8
