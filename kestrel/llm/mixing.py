@@ -31,11 +31,9 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, tempe
         known = F.create_map(*(F.lit(x) for item in weights.items() for x in (item[0], float(item[1]))))
         weight = F.coalesce(F.try_element_at(known, F.coalesce("source", F.lit(""))), F.lit(0.0))
     sizes = sizes.withColumn("weight", weight)
-    total = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    share = F.col("weight") / F.nullif("all_weight", F.lit(0.0))
-    return sizes.crossJoin(F.broadcast(total)).select(
-        "source", F.coalesce(share * F.col("all_size") / F.col("size"), F.lit(0.0)).alias("rate")
-    )
+    total, weights_total = sizes.agg(F.sum("size"), F.sum("weight")).first()
+    scale = total / weights_total if weights_total else 0.0
+    return sizes.select("source", (F.col("weight") * scale / F.col("size")).alias("rate"))
 
 
 def _steps(rates: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def test_neighbours_of_small_tables(spark, vectors):
 def test_vector_duplicates_match_brute_force(spark, vectors, block, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "BLOCK", block)
     labels = [None if i % 97 == 0 else i % 2 if i >= 300 else 1 for i in range(1507)]
-    found = vector_duplicates.near_duplicate_vectors(table_of(spark, [*vectors, *ODD], labels)).toPandas().set_index("vec_id")
+    found = vector_duplicates.near_duplicate_vectors(table_of(spark, [*vectors, *ODD], labels)).toPandas().set_index("vec_id").sort_index()
     exact = vectors.astype(np.float64)
     exact /= np.linalg.norm(exact, axis=1)[:, None]
     label = np.array([-1 - i if v is None else v for i, v in enumerate(labels[:1500])])
