@@ -105,6 +105,15 @@ class WordEncoder:
         return out
 
 
+def shared_encoder(vocabulary: str) -> WordEncoder:
+    """The Python process's encoder for a vocabulary, kept from task to task."""
+    key = zlib.crc32(vocabulary.encode("utf-8"))
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = WordEncoder(vocabulary)
+    return _ENCODERS[key]
+
+
 class OpenBins:
     """A fixed number of open sequences in a bitset keyed by their free space.
 
@@ -168,8 +177,7 @@ def pack_documents(
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
     def run(frames):
-        encoder = _ENCODERS.setdefault(zlib.crc32(vocabulary.encode()), None) or WordEncoder(vocabulary)
-        _ENCODERS[zlib.crc32(vocabulary.encode())] = encoder
+        encoder = shared_encoder(vocabulary)
         bins, first = OpenBins(length, open_bins), TaskContext.get().partitionId() << 36
         for frame in (f.iloc[at : at + SORTED] for f in frames for at in range(0, len(f), SORTED)):
             gc.disable()  # it would walk the encoder's tables again and again
