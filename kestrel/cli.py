@@ -10,15 +10,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from kestrel.session import build_session
+from kestrel.session import build_session, ensure_checkpoint_dir
 
 
 def _session(args):
     spark = build_session(master=args.master)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", f"{args.output.rstrip('/')}/_work")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.checkpoint.dir')}/rdd")
+    ensure_checkpoint_dir(spark, f"{args.output.rstrip('/')}/_work")
     return spark
 
 

@@ -48,14 +48,17 @@ def _block_count(n: int, block_rows: int, min_blocks: int = 1) -> int:
 
 
 def _blocks(vectors: DataFrame, n_blocks: int, prefix: str) -> DataFrame:
-    """Group vectors into (dim, block) rows holding an id array and a matrix."""
+    """Group vectors into (dim, block) rows holding an id array, a matrix and, where
+    given, the ``seen`` arrays."""
+    extra = [c for c in ("seen",) if c in vectors.columns]
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
     return (
         vectors.withColumn("blk", block)
         .groupBy("dim", "blk")
-        .agg(F.collect_list(F.struct("id", "vec")).alias("rows"))
+        .agg(F.collect_list(F.struct("id", "vec", *extra)).alias("rows"))
         .select("dim", F.col("blk").alias(f"{prefix}_blk"),
-                F.col("rows.id").alias(f"{prefix}_ids"), F.col("rows.vec").alias(f"{prefix}_vecs"))
+                F.col("rows.id").alias(f"{prefix}_ids"), F.col("rows.vec").alias(f"{prefix}_vecs"),
+                *(F.col(f"rows.{c}").alias(f"{prefix}_{c}") for c in extra))
     )
 
 
@@ -77,7 +80,8 @@ def _pair_batches(batches, emit):
             right_ids = rids[i].values.to_numpy()
             L, R = _matrix(lvecs[i]), _matrix(rvecs[i])
             same = lblk[i].as_py() == rblk[i].as_py()
-            out = emit(left_ids, L, right_ids, R, same)
+            seen = {"seen": batch.column("l_seen")[i].values} if "l_seen" in batch.schema.names else {}
+            out = emit(left_ids, L, right_ids, R, same, **seen)
             if out is not None and len(out[0]):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.float64())],
@@ -114,14 +118,21 @@ def top_k_pairs(left: DataFrame, right: DataFrame, k: int, min_score: float | No
 
     ``left`` and ``right`` come from :func:`usable_vectors`. With ``min_score`` only
     scores strictly above it are kept. Each block pair emits at most k rows per left id,
-    so the final per-id ranking sees at most k x (right blocks) candidates.
+    so the final per-id ranking sees at most k x (right blocks) candidates. Where ``left``
+    has a column ``seen``, an array of right ids, those are left out before ranking.
     """
-    def emit(left_ids, L, right_ids, R, same):
+    def emit(left_ids, L, right_ids, R, same, seen=None):
         if L.size == 0 or R.size == 0:
             return None
         S = L @ R.T
         if min_score is not None:
             S = np.where(S > min_score, S, -np.inf)
+        if seen is not None and len(seen.flatten()):
+            ids = seen.flatten().to_numpy()
+            rows, order = np.repeat(np.arange(len(seen)), seen.value_lengths().to_numpy()), np.argsort(right_ids)
+            at = order[np.minimum(np.searchsorted(right_ids, ids, sorter=order), len(order) - 1)]
+            here = right_ids[at] == ids
+            S[rows[here], at[here]] = -np.inf
         kk = min(k, S.shape[1])
         order = np.lexsort((np.broadcast_to(right_ids, S.shape), -S), axis=1)[:, :kk]
         scores = np.take_along_axis(S, order, axis=1)

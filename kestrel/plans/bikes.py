@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.features import keyed_split, level_index, one_hot, sorted_levels
+from kestrel.operators.features import keyed_split, level_index, one_hot
 from kestrel.operators.metrics import regression_errors
 from kestrel.sources.tables import table
 
@@ -18,12 +18,6 @@ NUMERIC = ["temp", "atemp", "hum", "windspeed"]
 FIELDS = CATEGORICAL + NUMERIC
 
 
-def kept_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rental rows with every feature field present."""
-    hours = table(spark, data_dir, "bike_hours")
-    return hours.dropna(subset=FIELDS)
-
-
 def bike_features(hours: DataFrame) -> DataFrame:
     """(record_id, station_id, label, onehot, plain) for rows with every field present.
 
@@ -31,10 +25,8 @@ def bike_features(hours: DataFrame) -> DataFrame:
     the levels are model-sized and embedded as literals, so encoding is per row.
     """
     kept = hours.dropna(subset=FIELDS)
-    blocks = []
-    for field in CATEGORICAL:
-        levels = sorted_levels(kept, field)
-        blocks.append(one_hot(level_index(F.col(field), levels), len(levels)))
+    levels = kept.agg(*(F.sort_array(F.collect_set(field)).alias(field) for field in CATEGORICAL)).first()
+    blocks = [one_hot(level_index(F.col(field), levels[field]), len(levels[field])) for field in CATEGORICAL]
     numeric = F.array(*[F.col(c).cast("double") for c in NUMERIC])
     plain = F.array(*[F.col(c).cast("double") for c in FIELDS])
     return kept.select("record_id", "station_id", F.col("cnt").cast("double").alias("label"),
@@ -97,10 +89,6 @@ def _vectors(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col(col)))
 
 
-def _rmsle_errors(scored: DataFrame) -> DataFrame:
-    return regression_errors(scored).select("rows", "mse", "rmse", "mae", "rmsle")
-
-
 def bike_demand_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on one-hot features with raw and log targets, scored on the cnt scale."""
     data = _vectors(bike_features(table(spark, data_dir, "bike_hours")), "onehot").persist()

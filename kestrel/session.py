@@ -43,14 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` where none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
+    """Use the session's checkpoint folder, or ``fallback`` where none is set.
+
+    The setting itself can't be changed once a session runs, so the folder is given to the
+    Spark context, where :func:`checkpoint_root` finds it.
+    """
     if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None) or fallback
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    return checkpoint_root(spark)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

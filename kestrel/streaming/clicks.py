@@ -7,7 +7,7 @@ micro-batches, and a restart from the checkpoint gives the same final tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,20 +68,21 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     )
 
 
-def click_records(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def click_records(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     stream = topic_stream(spark, topic_path, max_files_per_trigger)
     return decode_clicks(stream.filter(F.col("topic") == CLICK_TOPIC))
 
 
-def valid_clicks(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def valid_clicks(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     return click_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
 
 
 EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "uid", "event_time", "os_type", "click_count"]
 
 
-def decode_click_events(spark: SparkSession, topic_path: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def decode_click_events(spark: SparkSession, topic_path: str | DataFrame, out_dir: str,
+                        max_files_per_trigger: int | None = None,
+                        interval: str | None = None) -> DataFrame:
     """Decode the click stream into typed events; invalid records go to a quarantine.
 
     Each micro-batch writes its events and its quarantined records under its batch id,
@@ -96,7 +97,7 @@ def decode_click_events(spark: SparkSession, topic_path: str, out_dir: str,
         batch.unpersist()
 
     run_available(click_records(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", write,
-                  output_mode="append")
+                  output_mode="append", interval=interval)
     return spark.read.parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
 
 
@@ -115,8 +116,9 @@ BATCH_TOTALS_SCHEMA = T.StructType([
     T.StructField("events", T.LongType()), T.StructField("clicks", T.LongType())])
 
 
-def click_batch_totals(spark: SparkSession, topic_path: str, out_dir: str, seconds: int = 10,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def click_batch_totals(spark: SparkSession, topic_path: str | DataFrame, out_dir: str, seconds: int = 10,
+                       max_files_per_trigger: int | None = None,
+                       interval: str | None = None) -> DataFrame:
     """Events and click sum per (batch interval, os_type), kept in a keyed store.
 
     Each micro-batch is reduced to sums, which are added to what earlier ones stored, so
@@ -129,7 +131,7 @@ def click_batch_totals(spark: SparkSession, topic_path: str, out_dir: str, secon
             F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id)
 
     run_available(valid_clicks(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", add,
-                  output_mode="append")
+                  output_mode="append", interval=interval)
     return store.read(spark)
 
 
@@ -196,8 +198,9 @@ def merge_counters(previous: DataFrame, delta: DataFrame) -> DataFrame:
                     last.alias("last_batch"), last_clicks.cast("long").alias("last_batch_clicks"))
 
 
-def click_counters(spark: SparkSession, topic_path: str, out_dir: str, seconds: int = 10,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def click_counters(spark: SparkSession, topic_path: str | DataFrame, out_dir: str, seconds: int = 10,
+                   max_files_per_trigger: int | None = None,
+                   interval: str | None = None) -> DataFrame:
     """All-time and latest-batch counters per os_type plus a grand total, in keyed stores.
 
     Each micro-batch is reduced to (os_type, batch interval) sums first, then merged with
@@ -218,7 +221,7 @@ def click_counters(spark: SparkSession, topic_path: str, out_dir: str, seconds:
         delta.unpersist()
 
     run_available(valid_clicks(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", write,
-                  output_mode="append")
+                  output_mode="append", interval=interval)
     return counters.read(spark)
 
 
@@ -239,14 +242,15 @@ USER_TOTALS_SCHEMA = T.StructType([
     T.StructField("uid", T.StringType()), T.StructField("events", T.LongType()), T.StructField("clicks", T.LongType())])
 
 
-def user_click_totals(spark: SparkSession, topic_path: str, out_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def user_click_totals(spark: SparkSession, topic_path: str | DataFrame, out_dir: str,
+                      max_files_per_trigger: int | None = None,
+                      interval: str | None = None) -> DataFrame:
     """All-time events and clicks per uid: a stateful aggregation (partial sums per task,
     so a hot uid is combined map-side) written to a keyed store in update mode."""
     store = KeyedStore(f"{out_dir}/store", ["uid"], USER_TOTALS_SCHEMA)
     totals = valid_clicks(spark, topic_path, max_files_per_trigger).groupBy("uid").agg(
         F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks"))
-    run_available(totals, f"{out_dir}/checkpoint", lambda df, i: store.write(df, i))
+    run_available(totals, f"{out_dir}/checkpoint", lambda df, i: store.write(df, i), interval=interval)
     return store.read(spark)
 
 
@@ -260,8 +264,9 @@ MINUTE_SCHEMA = T.StructType([
     T.StructField("events", T.LongType()), T.StructField("clicks", T.LongType())])
 
 
-def clicks_per_minute(spark: SparkSession, topic_path: str, out_dir: str, lateness: str = "1 hour",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def clicks_per_minute(spark: SparkSession, topic_path: str | DataFrame, out_dir: str, lateness: str = "1 hour",
+                      max_files_per_trigger: int | None = None,
+                      interval: str | None = None) -> DataFrame:
     """Events and clicks per event-time minute and os_type.
 
     Events whose broker time is more than ``lateness`` after their event time are left
@@ -277,10 +282,60 @@ def clicks_per_minute(spark: SparkSession, topic_path: str, out_dir: str, latene
         store.add(batch.groupBy(batch_start(F.col("event_time"), 60).alias("window_start"), "os_type").agg(
             F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id)
 
-    run_available(on_time.withWatermark("event_time", lateness), f"{out_dir}/checkpoint", add, output_mode="append")
+    run_available(on_time.withWatermark("event_time", lateness), f"{out_dir}/checkpoint", add, output_mode="append", interval=interval)
     return store.read(spark)
 
 
 def clicks_per_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_folder(spark, "clicks_per_minute")
     return clicks_per_minute(spark, f"{data_dir.rstrip('/')}/topic_records.parquet", out)
+
+
+SESSION_SCHEMA = "uid string, session_start timestamp, session_end timestamp, events long, clicks long"
+
+
+def merge_sessions(parts: DataFrame, gap: str, *within: str) -> DataFrame:
+    """Join a user's sessions, or single events, that lie less than ``gap`` apart.
+
+    With ``within`` only those of equal values there are joined, which spreads a busy
+    user's events over tasks when a first pass goes by day.
+    """
+    key = Window.partitionBy("uid", *within)
+    reach = F.max("session_end").over(key.orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("session_start") - F.expr(f"INTERVAL {gap}") >= reach, F.lit(True)).cast("int")
+    number = F.sum("opens").over(key.orderBy("session_start", F.desc("opens")).rowsBetween(Window.unboundedPreceding, 0))
+    return parts.withColumn("opens", opens).withColumn("number", number).groupBy("uid", *within, "number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"), F.sum("clicks").alias("clicks")).drop("number", *within)
+
+
+def click_sessions(spark: SparkSession, topic_path: str | DataFrame, out_dir: str, gap: str = "30 minutes",
+                   max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
+    """Visits per user: an event ``gap`` or more after the one before it starts a new one.
+
+    Each micro-batch writes the sessions of its own events under its batch id. Reading
+    joins them, so a late event counts however late it is and may close a gap.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = batch.groupBy("uid", F.col("event_time").alias("session_start")).agg(
+            F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks"))
+        daily = merge_sessions(events.withColumn("day", F.date_trunc("day", "session_start")), gap, "day")
+        merge_sessions(daily, gap).write.mode("overwrite").parquet(f"{out_dir}/parts/version={batch_id}")
+
+    run_available(valid_clicks(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", write,
+                  output_mode="append", interval=interval)
+    return merge_sessions(spark.read.schema(SESSION_SCHEMA).parquet(f"{out_dir}/parts"), gap)
+
+
+def click_sessions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, "click_sessions")
+    return click_sessions(spark, f"{data_dir.rstrip('/')}/topic_records.parquet", out)
+
+
+CLICK_SESSIONS_SQL = CLICK_BATCH_TOTALS_SQL_HEAD + """
+, e AS (SELECT uid, make_timestamp(CAST(event_ms AS BIGINT) * 1000) AS t, click_count FROM v),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY uid ORDER BY t) >= INTERVAL 30 MINUTE, true) AS opens FROM e),
+s AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY uid ORDER BY t, opens DESC ROWS UNBOUNDED PRECEDING) AS n FROM g)
+SELECT uid, min(t) AS session_start, max(t) AS session_end, count(*) AS events, CAST(sum(click_count) AS BIGINT) AS clicks
+FROM s GROUP BY uid, n
+"""

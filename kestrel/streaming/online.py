@@ -4,19 +4,19 @@ For an event (user u rates movie i with score s at time t):
 
 * candidates are the movies similar to i (factor cosine above the similarity threshold,
   from the offline similarity table) that u has not rated, best 20 by cosine, ties by id;
-  u's ratings are the valid rows of the rating history;
-* u's recent ratings are u's 20 latest ratings: the event itself and the 19 latest
-  earlier rating rows of the history;
+  u's ratings are the valid rows of the rating history and u's earlier stream events;
+* u's recent ratings are the event itself and u's 19 latest ratings up to time t, from the
+  history and the stream;
 * a candidate's predicted score is the similarity-weighted mean of the recent scores,
   over the recent movies that are similar to the candidate (i always is).
 
-Each micro-batch joins its events with the static similarity and history tables and
-writes its recommendations under its batch id, so replays rewrite the same files.
+Each micro-batch keeps its events and writes its recommendations under its batch id, and
+reads the events of earlier ids only, so replays rewrite the same files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.ratings import valid_ratings
@@ -28,8 +28,8 @@ from kestrel.streaming.rating_events import rating_records
 from kestrel.streaming.runner import run_available
 
 EVENT_KEY = ["kafka_partition", "kafka_offset"]
-MAX_BROADCAST_EVENTS = 2_000_000
-MAX_BROADCAST_CANDIDATES = 2_000_000
+ARRIVAL = ["kafka_ts", *EVENT_KEY]
+EVENT_COLUMNS = ["user_id", "movie_id", "score", "ts", *ARRIVAL]
 
 
 def similarity_tables(ratings: DataFrame, threshold: float = 0.4) -> tuple[DataFrame, DataFrame]:
@@ -61,44 +61,39 @@ def rated_tables(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame, neighbours: DataFrame,
                          k_similar: int = 20, k_recent: int = 20, threshold: float = 0.4,
-                         rated: DataFrame | None = None, rated_count: DataFrame | None = None) -> DataFrame:
+                         rated: DataFrame | None = None, rated_count: DataFrame | None = None,
+                         streamed: DataFrame | None = None) -> DataFrame:
     """Recommendations for a batch of events; see the module description.
 
-    ``neighbours`` is :func:`flat_neighbours` of the similarity lists. A user who rated r
-    movies can exclude at most r entries of a sorted list, so the first ``k_similar + r``
-    entries always hold the best ``k_similar`` unrated ones: only that prefix is joined
-    and checked against the user's ratings. A micro-batch of at most
-    ``MAX_BROADCAST_EVENTS`` events is broadcast, so the neighbour table is streamed
-    past it without a shuffle and a popular movie's events do not meet in one task.
+    ``neighbours`` is :func:`flat_neighbours` of the similarity lists and ``streamed`` holds
+    the events of earlier batches. A user who rated r movies can exclude at most r entries
+    of a sorted list, so the first ``k_similar + r`` entries always hold the best
+    ``k_similar`` unrated ones: only that prefix is joined and checked against the user's
+    ratings. Ratings are read for the users of the batch alone.
     """
-    ev = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"),
-                       F.col("score").alias("event_score"), F.col("ts").alias("event_ts"))
+    users = events.select("user_id").distinct()
+    ev = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"), F.struct(*ARRIVAL).alias("at"))
     if rated is None or rated_count is None:
         rated, rated_count = rated_tables(history)
-    limited = ev.join(rated_count, "user_id", "left").select(
-        *EVENT_KEY, "user_id", "event_movie", (F.lit(k_similar) + F.coalesce("n_rated", F.lit(0))).alias("prefix_len"))
-    small_batch = events.count() <= MAX_BROADCAST_EVENTS
-    if small_batch:
-        limited = F.broadcast(limited)
+    arrived = events.select(*EVENT_COLUMNS)
+    if streamed is not None:
+        arrived = arrived.unionByName(streamed.select(*EVENT_COLUMNS).join(users, "user_id", "left_semi"))
+    first = arrived.groupBy("user_id", F.col("movie_id").alias("cand")).agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+    also = first.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_streamed"))
+    known = F.coalesce("n_rated", F.lit(0)) + F.col("n_streamed")
+    limited = ev.join(rated_count, "user_id", "left").join(also, "user_id").withColumn("prefix_len", F.lit(k_similar) + known)
     prefix = neighbours.join(limited, (neighbours.movie_id == limited.event_movie) & (neighbours.pos < limited.prefix_len))
-    prefix = prefix.select(*EVENT_KEY, "user_id", "event_movie", "pos", "cand", "sim")
-    if small_batch and prefix.count() <= MAX_BROADCAST_CANDIDATES:
-        # The rated pairs that hit a candidate are found by streaming the rated table past
-        # the (bounded) candidates, so the history is not shuffled in every micro-batch.
-        keys = prefix.select("user_id", "cand").distinct()
-        hits = rated.join(F.broadcast(keys), ["user_id", "cand"])
-        unrated = prefix.join(hits, ["user_id", "cand"], "left_anti")
-    else:
-        unrated = prefix.join(rated, ["user_id", "cand"], "left_anti")
+    prefix = prefix.select(*EVENT_KEY, "user_id", "event_movie", "at", "pos", "cand", "sim")
+    unrated = prefix.join(rated, ["user_id", "cand"], "left_anti").join(first, ["user_id", "cand"], "left")
+    unrated = unrated.filter(F.col("first").isNull() | (F.col("first") >= F.col("at"))).drop("at", "first")
     best = top_k_per_group(unrated, EVENT_KEY, [F.asc("pos")], k_similar)
-    past = history.select("user_id", F.col("movie_id").alias("r"), F.col("score").alias("r_score"),
-                          F.col("ts").alias("r_ts"))
-    batch_users = F.broadcast(ev) if small_batch else ev
-    earlier = past.join(batch_users, "user_id").filter(F.col("r_ts") <= F.col("event_ts"))
-    latest = top_k_per_group(earlier, EVENT_KEY, [F.desc("r_ts"), F.asc("r")], k_recent - 1, "_n").select(
-        *EVENT_KEY, "r", "r_score")
-    recent = latest.unionByName(ev.select(*EVENT_KEY, F.col("event_movie").alias("r"),
-                                          F.col("event_score").alias("r_score")))
+    # One pass over each user's ratings in time order; the last k_recent up to an event are its recent ones.
+    past = history.join(users, "user_id", "left_semi").select("user_id", "movie_id", "score", "ts")
+    timeline = past.unionByName(arrived, allowMissingColumns=True)
+    order = Window.partitionBy("user_id").orderBy("ts", F.asc_nulls_first("kafka_ts"), *EVENT_KEY, F.desc("movie_id"))
+    last = F.collect_list(F.struct("movie_id", "score")).over(order.rowsBetween(1 - k_recent, 0))
+    recent = timeline.withColumn("last", last).join(events.select(*EVENT_KEY), EVENT_KEY, "left_semi").select(
+        *EVENT_KEY, F.explode("last").alias("l")).select(*EVENT_KEY, F.col("l.movie_id").alias("r"), F.col("l.score").alias("r_score"))
     pairs = (best.select(*EVENT_KEY, "cand").join(recent, EVENT_KEY)
              .join(unit.select(F.col("movie_id").alias("cand"), F.col("vec").alias("cv")), "cand")
              .join(unit.select(F.col("movie_id").alias("r"), F.col("vec").alias("rv")), "r"))
@@ -110,9 +105,9 @@ def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame,
         F.col("cand").alias("rec_movie_id"), F.col("sim").alias("similarity"), "predicted_score")
 
 
-def online_recommendations(spark: SparkSession, topic_path: str, ratings_path: str, out_dir: str,
+def online_recommendations(spark: SparkSession, topic_path: str | DataFrame, ratings_path: str, out_dir: str,
                            max_files_per_trigger: int | None = None,
-                           similarity_dir: str | None = None) -> DataFrame:
+                           similarity_dir: str | None = None, interval: str | None = None) -> DataFrame:
     """Serve every rating event of the stream. Returns all recommendations written so far.
 
     ``similarity_dir`` names an offline output holding ``movie_factors`` (unit vectors)
@@ -137,10 +132,14 @@ def online_recommendations(spark: SparkSession, topic_path: str, ratings_path: s
     events = rating_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        recommend_for_events(batch, history, unit, neighbours, rated=rated, rated_count=rated_count).write.mode(
-            "overwrite").parquet(f"{out_dir}/recommendations/version={batch_id}")
-
-    run_available(events, f"{out_dir}/checkpoint", serve, output_mode="append")
+        batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/events/version={batch_id}")
+        kept = spark.read.parquet(f"{out_dir}/events")
+        recommend_for_events(
+            kept.filter(F.col("version") == batch_id), history, unit, neighbours, rated=rated, rated_count=rated_count,
+            streamed=kept.filter(F.col("version") < batch_id),
+        ).write.mode("overwrite").parquet(f"{out_dir}/recommendations/version={batch_id}")
+
+    run_available(events, f"{out_dir}/checkpoint", serve, output_mode="append", interval=interval)
     return spark.read.parquet(f"{out_dir}/recommendations").drop("version")
 
 

@@ -19,7 +19,7 @@ def words(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.select("*", F.explode(F.split(F.col(value), " ", -1)).alias("word")).filter(F.col("word") != "")
 
 
-def _lines(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None) -> DataFrame:
+def _lines(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
     stream = topic_stream(spark, topic_path, max_files_per_trigger)
     return stream.filter((F.col("topic") == TEXT_TOPIC) & F.col("value").isNotNull()).select("kafka_ts", "value")
 
@@ -29,8 +29,9 @@ BATCH_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()), T.
 RUNNING_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def batch_word_count(spark: SparkSession, topic_path: str, out_dir: str, seconds: int = 20,
-                     max_files_per_trigger: int | None = None, show: bool = False) -> DataFrame:
+def batch_word_count(spark: SparkSession, topic_path: str | DataFrame, out_dir: str, seconds: int = 20,
+                     max_files_per_trigger: int | None = None,
+                     interval: str | None = None, show: bool = False) -> DataFrame:
     """Counts per (batch interval of broker time, word), reset every interval.
 
     Each micro-batch adds its counts to those stored for their intervals (and prints its
@@ -46,7 +47,7 @@ def batch_word_count(spark: SparkSession, topic_path: str, out_dir: str, seconds
             counts.orderBy("batch_start", F.desc("count")).show(20, truncate=False)
 
     run_available(words(_lines(spark, topic_path, max_files_per_trigger)), f"{out_dir}/checkpoint", publish,
-                  output_mode="append")
+                  output_mode="append", interval=interval)
     return store.read(spark)
 
 
@@ -55,13 +56,14 @@ def batch_word_count_stream_job(spark: SparkSession, data_dir: str, out_dir: str
     return batch_word_count(spark, f"{data_dir.rstrip('/')}/topic_records.parquet", out)
 
 
-def running_word_count(spark: SparkSession, topic_path: str, out_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def running_word_count(spark: SparkSession, topic_path: str | DataFrame, out_dir: str,
+                       max_files_per_trigger: int | None = None,
+                       interval: str | None = None) -> DataFrame:
     """Cumulative counts per word: checkpointed streaming state, update mode, keyed store."""
     store = KeyedStore(f"{out_dir}/store", ["word"], RUNNING_SCHEMA)
     counts = words(_lines(spark, topic_path, max_files_per_trigger)).groupBy("word").agg(
         F.count(F.lit(1)).alias("count"))
-    run_available(counts, f"{out_dir}/checkpoint", lambda df, i: store.write(df, i))
+    run_available(counts, f"{out_dir}/checkpoint", lambda df, i: store.write(df, i), interval=interval)
     return store.read(spark)
 
 

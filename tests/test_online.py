@@ -16,8 +16,8 @@ def test_small_case_by_hand(spark):
     from kestrel.plans.recommend import similar_items
 
     sims = similar_items(usable_vectors(unit, "movie_id", "vec"), 0.4).withColumnRenamed("item_id", "movie_id")
-    events = spark.createDataFrame([(0, 7, 1, 20, 3.0, 300)],
-                                   "kafka_partition int, kafka_offset long, user_id long, movie_id long, score double, ts long")
+    events = spark.createDataFrame([(0, 7, 7, 1, 20, 3.0, 300)],
+                                   "kafka_partition int, kafka_offset long, kafka_ts long, user_id long, movie_id long, score double, ts long")
     neighbours = O.flat_neighbours(sims)
     got = {r.rec_movie_id: r for r in O.recommend_for_events(events, history, unit, neighbours).collect()}
     # 11 and 10 are already rated; 30 and 31 remain, ranked by similarity to 20.
@@ -32,6 +32,13 @@ def test_small_case_by_hand(spark):
         den = w(cand, 20) + w(cand, 10) + w(cand, 11)
         assert math.isclose(got[cand].predicted_score, num / den)
 
+    # Had the user rated 30 earlier in the stream, it would not be recommended but count as recent.
+    earlier = events.selectExpr("0 kafka_partition", "6L kafka_offset", "6L kafka_ts", "1L user_id", "30L movie_id", "5D score", "250L ts")
+    later = O.recommend_for_events(events, history, unit, neighbours, streamed=earlier).collect()
+    assert [(r.rec_movie_id, r.rank) for r in later] == [(31, 1)]
+    num = w(31, 20) * 3.0 + w(31, 10) * 4.0 + w(31, 11) * 2.0 + w(31, 30) * 5.0
+    assert math.isclose(later[0].predicted_score, num / (w(31, 20) + w(31, 10) + w(31, 11) + w(31, 30)))
+
 
 def test_job_properties(spark, sf001, tmp_path):
     recs = O.online_recommendations_job(spark, sf001, out_dir=str(tmp_path / "online"))
@@ -41,6 +48,14 @@ def test_job_properties(spark, sf001, tmp_path):
     raw = spark.read.parquet(f"{sf001}/movie_ratings.parquet")
     history = {(r.user_id, r.movie_id) for r in valid_ratings(raw).collect()}
     assert all((r.user_id, r.rec_movie_id) not in history for r in rows)
+    events = spark.read.parquet(str(tmp_path / "online" / "events")).collect()
+    arrival = {(e.kafka_partition, e.kafka_offset): (e.kafka_ts, e.kafka_partition, e.kafka_offset) for e in events}
+    first = {}
+    for e in events:
+        at = arrival[e.kafka_partition, e.kafka_offset]
+        first[e.user_id, e.movie_id] = min(at, first.get((e.user_id, e.movie_id), at))
+    assert not any(first.get((r.user_id, r.rec_movie_id), (arrival[r.kafka_partition, r.kafka_offset])) <
+                   arrival[r.kafka_partition, r.kafka_offset] for r in rows)
     assert all(1 <= r.rank <= 20 and r.similarity > 0.4 for r in rows)
     assert all(r.predicted_score is None or 1.0 - 1e-9 <= r.predicted_score <= 5.0 + 1e-9 for r in rows)
 
