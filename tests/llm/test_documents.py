@@ -131,6 +131,17 @@ def test_personal_data_matches_the_plain_patterns(spark, documents):
     assert pii.list_personal_data(made(spark, [])).count() == 0
 
 
+def test_personal_data_in_unlisted_forms(spark):
+    # Addresses, numbers and tokens made up for the test.
+    listed = [f"so +1 ({200 + i}) 555-{2000 + 7 * i} or ann.{i}@mail{i % 9}.example.com" for i in range(300)]
+    codes = [f"so x{1234567 + 991 * i}ab and b{7654321 - 13 * i}c9" for i in range(300)]
+    unlisted = [f"tel ({200 + i}) 555-{2001 + 7 * i} or bob.{i} [at] mail{i % 9}.example.com" for i in range(300)]
+    found = {r.doc_id: r.spans for r in pii.list_personal_data(made(spark, listed + codes + unlisted)).collect()}
+    assert all(found[i].count(":") == 4 and "phone" in found[i] for i in range(300))
+    assert not any(found[i] for i in range(300, 600))
+    assert all("number:4:18" in found[i] and "address:22:" in found[i] for i in range(600, 900))
+
+
 def test_languages_held_out(spark, documents):
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify_languages(documents, documents.where(~held)).join(documents.where(held), "doc_id")
