@@ -47,8 +47,12 @@ EXAMPLES = 20_000
 FEATURES = 2_000
 CACHED = 150_000
 CHUNK = 1 << 20
+WINDOW = 128
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 DRAWN_OUT = re.compile(r"(.)\1\1")
+LONG_RUN = re.compile(r"(.)\1{3,}")
+#: Numbers and amounts, whose digits and signs stand for themselves.
+NUMBER = re.compile(r"[$|!]?[\d.,:;/%^*=~+()-]*[$!|]?")
 EDGES = ".,;:?\"'`)]}>[{<*%#&=~^_-/\\"
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -138,10 +142,25 @@ class Reader:
         if plain.isalpha() and not DRAWN_OUT.search(plain):
             return self._features([plain])
         words = WORDS.findall(plain)
-        if words and len(plain) <= 64:  # longer chunks are addresses or codes, read as they are
-            words += restore(plain, self.model).split()
+        if words or not NUMBER.fullmatch(plain):
+            words += self._restored(plain)
         return self._features(words)
 
+    def _restored(self, disguised: str) -> list[str]:
+        """The words of a disguised stretch, a long one decoded in windows that overlap by half.
+
+        A word cut by the edge of a window is left to the next window, where it is whole.
+        """
+        if len(disguised) > WINDOW:
+            disguised = LONG_RUN.sub(r"\1\1\1", disguised)
+        words = []
+        for at in range(0, max(1, len(disguised) - WINDOW // 2), WINDOW // 2):
+            found = restore(disguised[at : at + WINDOW], self.model).split()
+            if at + WINDOW < len(disguised):
+                found = found[:-1]
+            words += found[1:] if at else found
+        return words
+
     def read(self, text: str | None) -> set:
         """The features of a whole text."""
         text = (text or "").lower()
@@ -155,8 +174,7 @@ class Reader:
             if features:
                 found.update(features)
         for spaced in SPACED.findall(text):
-            for at in range(0, len(spaced), 64):
-                found.update(self._features(restore(spaced[at : at + 128], self.model).split()))
+            found.update(self._features(self._restored(spaced)))
         return found
 
 

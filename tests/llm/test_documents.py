@@ -165,6 +165,22 @@ def test_toxicity_undoes_disguises(spark):
     assert toxicity.score_toxicity(made(spark, []), labelled).count() == 0
 
 
+@pytest.fixture(scope="module")
+def toxic_reader(spark):
+    # Sentences and insults made up for the test.
+    texts = ["you are an idiot and a moron", "what an ass you are", "it is in an old mill and a river runs past"] * 20
+    return toxicity.Reader(toxicity.character_model(made(spark, texts)))
+
+
+def test_long_chunks_and_signs_are_restored(toxic_reader):
+    joined = "it_is_in_an_old_mill_and_a_river_runs_past_" * 4
+    for at in range(0, len(joined), 43):
+        assert "idiot" in toxic_reader.read(joined[:at] + "you_are_an_1d10t_and_" + joined[at:])
+    assert "idiot" in toxic_reader.read(".".join("youareanidiotandamoronitisinanoldmillandariverrunspast"))
+    assert "ass" in toxic_reader.read("what an 4$$ you are")
+    assert not toxic_reader.read("455 $455 45$ 1,455.5 +1(455)")
+
+
 def test_mixing_reaches_its_weights(spark):
     sources = ["big"] * 6000 + ["small"] * 2000 + [None] * 2000
     docs = made(spark, ["same text"] * 10_000, source=sources)
