@@ -48,7 +48,8 @@ FEATURES = 2_000
 CACHED = 150_000
 CHUNK = 1 << 20
 WINDOW = 128
-SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+#: Three or more letters or short fragments in a row, set apart by any white space.
+SPACED = re.compile(r"(?<!\S)\S{1,3}+(?:\s++\S{1,3}+(?!\S)){2,}+")
 DRAWN_OUT = re.compile(r"(.)\1\1")
 LONG_RUN = re.compile(r"(.)\1{3,}")
 #: Numbers and amounts, whose digits and signs stand for themselves.
@@ -174,7 +175,11 @@ class Reader:
             if features:
                 found.update(features)
         for spaced in SPACED.findall(text):
-            found.update(self._features(self._restored(spaced)))
+            spaced = " ".join(spaced.split())
+            features = known.get(spaced)
+            if features is None:
+                features = known[spaced] = self._features(self._restored(spaced))
+            found.update(features)
         return found
 
 

@@ -181,6 +181,12 @@ def test_long_chunks_and_signs_are_restored(toxic_reader):
     assert not toxic_reader.read("455 $455 45$ 1,455.5 +1(455)")
 
 
+@pytest.mark.parametrize("spaced", ["i  d  i  o  t", "i\td\ti\to\tt", "i\nd\n i\no\nt", "id i ot", "an idi ot"])
+def test_letters_and_fragments_set_apart_are_joined(toxic_reader, spaced):
+    assert "idiot" in toxic_reader.read(f"you are {spaced}")
+    assert "idiot" not in toxic_reader.read("it is in an old mill")
+
+
 def test_mixing_reaches_its_weights(spark):
     sources = ["big"] * 6000 + ["small"] * 2000 + [None] * 2000
     docs = made(spark, ["same text"] * 10_000, source=sources)
