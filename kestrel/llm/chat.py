@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import run_folder
 from kestrel.sources.tables import table
 
 TURNS = 256
@@ -20,9 +21,11 @@ def rotate_perspectives(messages: DataFrame, turns: int = TURNS) -> DataFrame:
     lists what the model learns: start and end (code points, end exclusive) of the
     assistant's texts with their end marks, in order.
 
-    Returns conv_id, perspective, part, messages, rendered and spans. Part n holds turns
-    n*turns to (n+1)*turns - 1, so a long conversation is never gathered whole; its
-    dialogue is its parts in order. Messages without a turn form part -1. A message that
+    Returns conv_id, perspective, part, piece, messages, rendered and spans. Part n holds
+    turns n*turns to (n+1)*turns - 1, and messages without a turn form part -1. A part of
+    more than ``turns`` messages is cut into pieces of that many, numbered from 0, so
+    neither a long conversation nor a crowded turn is ever gathered whole; the dialogue is
+    its parts and their pieces in order. A message that
     repeats another one's turn, speaker and text is rendered once; different messages of
     one turn are ordered by speaker and text. A null role speaks as 'unknown' and gets no
     perspective, a null text is empty, and marks inside a text are written with blanks.
@@ -38,10 +41,19 @@ def rotate_perspectives(messages: DataFrame, turns: int = TURNS) -> DataFrame:
         text.alias("text"),
     )
     part = F.coalesce(F.floor(F.col("turn") / turns), F.lit(-1)).alias("part")
-    said = said.distinct().select("*", part)
+    # Written in order, the messages of a part have consecutive places within each cell (a task's rows).
+    said = said.distinct().orderBy("conv_id", "turn", "speaker", "text").select("*", part, F.monotonically_increasing_id().alias("place"))
+    folder = run_folder(messages.sparkSession, "chat")
+    said.write.parquet(folder)
+    said = messages.sparkSession.read.schema(said.schema).parquet(folder).withColumn("cell", F.shiftright("place", 33))
     people = said.where("participant is not null").select("conv_id", F.col("participant").alias("perspective")).distinct()
-    views = said.join(people.withColumnRenamed("conv_id", "_conv"), F.col("conv_id").eqNullSafe(F.col("_conv")))
-    views = views.groupBy("conv_id", "perspective", "part").agg(
+    cells = said.groupBy("conv_id", "part", "cell").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    before = "coalesce(sum(n) over (partition by conv_id, part order by cell rows between unbounded preceding and 1 preceding), 0)"
+    cells = cells.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), F.col("cell").alias("_cell"), F.expr(f"{before} - first").alias("shift"))
+    cells = cells.join(people, F.col("_conv").eqNullSafe(F.col("conv_id"))).drop("conv_id")
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")) & (F.col("cell") == F.col("_cell"))
+    views = said.join(cells, same).withColumn("piece", F.floor((F.col("place") + F.col("shift")) / turns))
+    views = views.groupBy("conv_id", "perspective", "part", "piece").agg(
         F.array_sort(F.collect_list(F.struct("turn", "speaker", "text", "participant"))).alias("said")
     )
     head = f"""concat('{START}', case when m.participant = perspective then 'assistant'
@@ -66,6 +78,7 @@ def rotate_perspectives(messages: DataFrame, turns: int = TURNS) -> DataFrame:
         "conv_id",
         "perspective",
         "part",
+        "piece",
         F.size("lines").alias("messages"),
         F.array_join(F.expr("transform(lines, l -> concat(l.head, l.body, '\\n'))"), "").alias("rendered"),
         spans.alias("spans"),

@@ -79,6 +79,18 @@ def test_no_vectors(spark):
     assert vector_duplicates.near_duplicate_vectors(table_of(spark, [], [])).count() == 0
 
 
+def test_crowded_parts_are_cut_into_pieces(spark):
+    # Made-up messages without a turn or a conversation.
+    said = [(None, turn, who, f"{i:04}") for turn in (None, 0) for who in ("ann", "bob") for i in range(500)]
+    rows = spark.createDataFrame(said, "conv_id long, turn int, role string, text string").repartition(5)
+    views = chat.rotate_perspectives(rows).orderBy("perspective", "part", "piece").collect()
+    assert [(r.perspective, r.part, r.piece, r.messages) for r in views] == [
+        (who, part, piece, n) for who in ("ann", "bob") for part in (-1, 0) for piece, n in enumerate((256, 256, 256, 232))
+    ]
+    texts = [line[:4] for r in views for line in r.rendered.split("\n") if line.endswith(chat.END)]
+    assert texts == [f"{i:04}" for i in range(500)] * 8
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # A made-up conversation with a repeated row, a mark inside a text and missing values.
     said = [
