@@ -23,8 +23,8 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None, tempe
     power ``temperature``. The mix is as large as the input. Sources missing from the
     weights get rate 0.
     """
-    size = F.sum(F.octet_length("text") + F.lit(1)).alias("size")
-    sizes = docs.groupBy("source").agg(size).withColumn("size", F.coalesce("size", F.lit(1)).cast("double"))
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1)).cast("double").alias("size")
+    sizes = docs.groupBy("source").agg(size)
     if weights is None:
         weight: Column = F.pow("size", F.lit(float(temperature)))
     else:

@@ -203,6 +203,12 @@ def test_mixing_reaches_its_weights(spark):
     assert mixing.mix_sources(made(spark, [])).count() == 0
 
 
+def test_null_texts_count_as_empty(spark):
+    docs = made(spark, ["x" * 99] * 100 + [None] * 400 + [""] * 400, source=["full"] * 100 + ["null"] * 400 + ["empty"] * 400)
+    rates = {r.source: r.rate for r in mixing.repetition_rates(docs, {"full": 1, "null": 1, "empty": 1}, 0.5).collect()}
+    assert rates["null"] == rates["empty"] == pytest.approx(10_800 / 3 / 400)
+
+
 def test_many_repetitions_keep_their_mean(spark):
     docs = made(spark, ["x" * 99] * 200, source=["all"] * 199 + ["one"])
     assert 60 < mixing.mix_sources(docs, {"all": 1, "one": 1}).where("source = 'one'").count() < 140
