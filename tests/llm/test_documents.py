@@ -142,6 +142,12 @@ def test_personal_data_in_unlisted_forms(spark):
     assert all("number:4:18" in found[i] and "address:22:" in found[i] for i in range(600, 900))
 
 
+def test_spelled_out_addresses_need_no_sign_or_digit(spark):
+    # Addresses made up for the test.
+    rows = pii.with_candidates(made(spark, ["john [at] example.com", "john(at)example.com", "at home"])).orderBy("doc_id").collect()
+    assert [[m.value for m in r["_loose"]] for r in rows] == [["john [at] example.com"], ["john(at)example.com"], []]
+
+
 def test_languages_held_out(spark, documents):
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify_languages(documents, documents.where(~held)).join(documents.where(held), "doc_id")
