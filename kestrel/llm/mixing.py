@@ -51,14 +51,18 @@ def _steps(rates: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5, seed: int = 17
+    docs: DataFrame,
+    weights: Mapping[str, float] | None = None,
+    temperature: float = 0.5,
+    seed: int = 17,
+    number: str | None = "copy",
 ) -> DataFrame:
     """Repeat each document a Poisson number of times and shuffle the copies globally.
 
     The count inverts a Poisson distribution, whose mean is the source's repetition rate,
     at a number hashed from the seed and the doc_id, so it doesn't depend on partitions or
-    on retries. Large means are drawn as sums of smaller ones. All columns are kept and
-    ``copy`` (from 0) is added, replacing a column of that name. A null source is a source
+    on retries. Large means are drawn as sums of smaller ones. All columns are kept; the
+    copy's number (from 0) is added as ``number``, replacing a column of that name, or left out. A null source is a source
     of its own, named '' in the weights, like the empty name; a null text counts as empty.
     Rows without a doc_id draw by their text; repeated rows draw alike. An empty table gives
     an empty result.
@@ -71,7 +75,7 @@ def mix_sources(
     rates = spark.read.parquet(folder).select(F.col("source").alias("_source"), "draws", "below")
     few = rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     rates = F.broadcast(rates) if few else rates
-    names = [c for c in docs.columns if c != "copy"]
+    names = [c for c in docs.columns if c != number]
     rows = docs.select(F.struct(*names).alias("_row"), F.coalesce("doc_id", F.xxhash64("text")).alias("_key"))
     rows = rows.join(rates, F.col("_row")["source"].eqNullSafe(F.col("_source")))
     times = F.expr(
@@ -82,7 +86,8 @@ def mix_sources(
     copies = copies.select("_row", "_key", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("copy"))
     order = F.xxhash64(F.lit(seed), F.lit("order"), F.col("_key"), F.col("copy"))
     mixed = copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order", "_key")
-    return mixed.select(*(F.col("_row")[c].alias(c) for c in names), "copy")
+    copy = [F.col("copy").alias(number)] if number else []
+    return mixed.select(*(F.col("_row")[c].alias(c) for c in names), *copy)
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

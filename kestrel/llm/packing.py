@@ -107,6 +107,7 @@ class WordEncoder:
 
 def shared_encoder(vocabulary: str) -> WordEncoder:
     """The Python process's encoder for a vocabulary, kept from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and threads keep memory
     key = zlib.crc32(vocabulary.encode("utf-8"))
     if key not in _ENCODERS:
         _ENCODERS.clear()
@@ -176,31 +177,39 @@ def pack_documents(
     """
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
+    def cut(encoder, frame):
+        """The pieces of some documents, larger ones first."""
+        rows, ids = [], []
+        texts = [t or "" for t in frame["text"]]
+        encoded_texts = (e for at in range(0, len(texts), TOGETHER) for e in encoder.encode(texts[at : at + TOGETHER]))
+        for doc, encoded in zip(frame["doc_id"].array, encoded_texts):
+            encoded += b"\0\0\0\0"
+            for piece, at in enumerate(range(0, len(encoded), 4 * length)):
+                part = encoded[at : at + 4 * length]
+                rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                if with_ids:
+                    ids.append(np.frombuffer(part, dtype="<i4"))
+        out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        if with_ids:
+            out["ids"] = ids
+        out["doc_id"] = out["doc_id"].astype("Int64")
+        return out.sort_values("length", ascending=False, kind="stable")
+
     def run(frames):
         encoder = shared_encoder(vocabulary)
         bins, first = OpenBins(length, open_bins), TaskContext.get().partitionId() << 36
-        for frame in (f.iloc[at : at + SORTED] for f in frames for at in range(0, len(f), SORTED)):
-            gc.disable()  # it would walk the encoder's tables again and again
-            rows, ids = [], []
-            texts = [t or "" for t in frame["text"]]
-            encoded_texts = (e for at in range(0, len(texts), TOGETHER) for e in encoder.encode(texts[at : at + TOGETHER]))
-            for doc, encoded in zip(frame["doc_id"].array, encoded_texts):
-                encoded += b"\0\0\0\0"
-                for piece, at in enumerate(range(0, len(encoded), 4 * length)):
-                    part = encoded[at : at + 4 * length]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                    if with_ids:
-                        ids.append(np.frombuffer(part, dtype="<i4"))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            if with_ids:
-                out["ids"] = ids
-            out = out.sort_values("length", ascending=False, kind="stable")
-            placed = [bins.place(size) for size in out["length"].tolist()]
-            out["sequence_id"] = [first + number for number, _ in placed]
-            out["offset"] = [offset for _, offset in placed]
-            out["doc_id"] = out["doc_id"].astype("Int64")
+        try:
+            for frame in (f.iloc[at : at + SORTED] for f in frames for at in range(0, len(f), SORTED)):
+                gc.disable()  # it would walk the encoder's tables again and again
+                out = cut(encoder, frame)
+                placed = [bins.place(size) for size in out["length"].tolist()]
+                out["sequence_id"] = [first + number for number, _ in placed]
+                out["offset"] = [offset for _, offset in placed]
+                gc.enable()
+                yield out
+        finally:  # the worker lives on, perhaps for other jobs
             gc.enable()
-            yield out
+            encoder.chunks.clear()
 
     return docs.select("doc_id", "text").mapInPandas(run, columns + ", ids array<int>" * with_ids)
 

@@ -47,6 +47,7 @@ EXAMPLES = 20_000
 FEATURES = 2_000
 CACHED = 150_000
 CHUNK = 1 << 20
+TOGETHER = 500
 WINDOW = 128
 #: Three or more letters or short fragments in a row, set apart by any white space.
 SPACED = re.compile(r"(?<!\S)\S{1,3}+(?:\s++\S{1,3}+(?!\S)){2,}+")
@@ -72,8 +73,8 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
     def run(frames):
         counts = np.zeros(size, dtype=np.int64)
-        for frame in frames:
-            data = np.frombuffer("   ".join(t for t in frame["text"] if t).encode("utf-8"), dtype=np.uint8)
+        for texts in (f["text"].iloc[at : at + TOGETHER] for f in frames for at in range(0, len(f), TOGETHER)):
+            data = np.frombuffer("   ".join(t for t in texts if t).encode("utf-8"), dtype=np.uint8)
             for at in range(0, len(data), CHUNK):
                 codes = _CODES[data[at : at + CHUNK + ORDER - 1]]
                 # Runs of blanks, signs and other letters count as one.
@@ -223,29 +224,29 @@ def fit_weights(labelled: DataFrame, model: np.ndarray, examples: int = EXAMPLES
     return dict(zip(words, fitted.coefficients.toArray().tolist())), fitted.intercept
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to the documents, replacing a column of that name.
+def score_toxicity(docs: DataFrame, labelled: DataFrame, column: str = "toxicity") -> DataFrame:
+    """Add the score ``column`` (0 to 1) to the documents, replacing a column of that name.
 
     ``labelled`` holds texts and their ``toxic`` labels; only its text decides a document's
     score. The character model covers all of ``docs``. Null and empty texts are scored like
     texts without any known word. Without labels every score is near 0; with labels of one
-    kind alone it is near that kind.
+    kind alone it is near that kind. Repeated rows score alike; an empty table stays empty.
     """
     model = character_model(docs)
     weights, offset = fit_weights(labelled, model)
     places = {word: i for i, word in enumerate(weights)}
     values = list(weights.values())
-    names = [c for c in docs.columns if c != "toxicity"]
+    names = [c for c in docs.columns if c != column]
 
     def run(frames):
         reader = Reader(model, places)
         for frame in frames:
             sums = (offset + math.fsum(values[i] for i in reader.read(t)) for t in frame["text"])
-            frame["toxicity"] = [1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums]
+            frame[column] = [1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums]
             yield frame
 
     kept = docs.select(*names)
-    return kept.mapInPandas(run, kept.withColumn("toxicity", F.lit(0.0)).schema)
+    return kept.mapInPandas(run, kept.withColumn(column, F.lit(0.0)).schema)
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -268,4 +269,7 @@ def score_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """Keep the documents that score below ``limit``, with their columns unchanged."""
-    return score_toxicity(docs, _labelled(docs, labels)).where(F.col("toxicity") < limit).select(*docs.columns)
+    score = "toxicity"
+    while score in docs.columns:
+        score += "_"
+    return score_toxicity(docs, _labelled(docs, labels), score).where(F.col(score) < limit).select(*docs.columns)
