@@ -38,6 +38,28 @@ def simhash_of(text, words=4):
     return sum(1 << b for b in range(64) if 2 * sum(v >> b & 1 for v in values) > len(values)) if values else 0
 
 
+def test_secrets_and_accounts_are_found(spark):
+    """Made-up secrets and account numbers; the codes without a name are learnt from the others."""
+    rng = np.random.default_rng(8)
+    code = lambda n, signs="0123456789abcdef": "".join(rng.choice(list(signs), n))
+    named = [f'set {w}{code(30)}x1" here' for w in ("password = ", 'token: "', "api_key=", "secret : ") for _ in range(60)]
+    words = [f"the {code(18, 'abcdefghij')} of commit {code(40)}" for _ in range(200)]
+    plain = ["Password: required, the secret: nothing"]
+    plain += ["IBAN GB82 WEST 1234 5698 7654 32.", "IBAN GB83 WEST 1234 5698 7654 32", f"AK{code(18, 'ABCDEFGH01234567')}7 was here"]
+    found = {r.doc_id: r.spans for r in pii.list_personal_data(made(spark, plain + named + words)).collect()}
+    assert [found[i] for i in range(4)] == ["", "iban:5:32", "", "code:0:21"]
+    assert all(found[i].startswith("secret:4:") for i in range(4, 4 + len(named)))
+    assert not any(found[i] for i in range(4 + len(named), len(found)))
+
+
+def test_many_matches_take_linear_time(spark):
+    text = "192.0.2.1 " * 20_000
+    (row,) = pii.list_personal_data(made(spark, [text])).collect()
+    assert row.n_ip == 20_000 and row.spans.endswith(",ip:199990:199999")
+    (row,) = pii.redact_personal_data(made(spark, [text])).collect()
+    assert row.text == "[IP] " * 20_000
+
+
 def test_position_triples_cover_every_four():
     triples = simhash.position_triples()
     assert len(triples) == 20
@@ -144,8 +166,8 @@ def test_personal_data_in_unlisted_forms(spark):
 
 def test_spelled_out_addresses_need_no_sign_or_digit(spark):
     # Addresses made up for the test.
-    rows = pii.with_candidates(made(spark, ["john [at] example.com", "john(at)example.com", "at home"])).orderBy("doc_id").collect()
-    assert [[m.value for m in r["_loose"]] for r in rows] == [["john [at] example.com"], ["john(at)example.com"], []]
+    rows = pii.with_candidates(made(spark, ["john [at] example.com", "john(at)example.com", "at home"])).orderBy("row.doc_id").collect()
+    assert [[m.value for m in r["loose"]] for r in rows] == [["john [at] example.com"], ["john(at)example.com"], []]
 
 
 def test_languages_held_out(spark, documents):
