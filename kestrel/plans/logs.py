@@ -62,7 +62,7 @@ def access_log_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: client, two fields, [stamp], "request", status and size, one blank apart; more may follow a blank.
-ACCESS_LINE = r'(?s)^(\S+) \S+ \S+ \[([^\]]*)\] "[^"]*" ([0-9]{3}) ([0-9]+|-)(?: .*)?$'
+ACCESS_LINE = r'(?s)^(\S+) \S+ \S+ \[([^\]]*)\] "[^"]*" ([0-9]{3}) ([0-9]+|-)(?: .*)?\z'
 
 
 def access_log_report(log: DataFrame, out_dir: str) -> DataFrame:

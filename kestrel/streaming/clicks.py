@@ -30,22 +30,8 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin(*NUMBER_TYPES) | type_name.startswith("DECIMAL")
 
 
-def decode_clicks(records: DataFrame) -> DataFrame:
-    """Add ``ok`` and the typed fields to click-topic records.
-
-    The payload is parsed as VARIANT, which keeps JSON token types: a click count
-    written as a number (3 or 3.0) is accepted, the text "3" is not. uid must be a
-    non-empty string, event_time a digit string (epoch ms, up to the year 9999), os_type a
-    string, and click_count a whole number from 0 to 9.
-
-    The parser ignores text after a value, so the payload is parsed as the first of two
-    elements. The second is a mark made from the payload: when it isn't found in its place,
-    the payload was more or less than one value.
-    """
-    mark = F.xxhash64("value")
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    v = F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+def _click_fields(v: Column) -> Column:
+    """``ok`` and the typed fields of one parsed payload."""
     uid = F.try_variant_get(v, "$.uid", "string")
     event_ms = F.try_variant_get(v, "$.event_time", "string")
     os_type = F.try_variant_get(v, "$.os_type", "string")
@@ -54,27 +40,54 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     ok = (
         F.schema_of_variant(v).startswith("OBJECT")
         & (_json_type(v, "$.uid") == "STRING") & (F.length(uid) > 0)
-        & (_json_type(v, "$.event_time") == "STRING") & event_ms.rlike("^[0-9]+$") & event_long.isNotNull()
+        & (_json_type(v, "$.event_time") == "STRING") & event_ms.rlike(r"^[0-9]+\z")
         & (_json_type(v, "$.os_type") == "STRING")
         & _is_number(_json_type(v, "$.click_count")) & (count == F.floor(count)) & (count >= 0) & (count <= 9)
     )
-    return records.select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value",
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        uid.alias("uid"),
-        F.timestamp_millis(event_long).alias("event_time"),
-        os_type.alias("os_type"),
-        count.cast("long").alias("click_count"),
-    )
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), uid.alias("uid"),
+                    F.timestamp_millis(event_long).alias("event_time"), os_type.alias("os_type"),
+                    count.cast("long").alias("click_count"))
 
 
-def click_records(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+def decode_clicks(records: DataFrame, timed: bool = True) -> DataFrame:
+    """Add ``ok`` and the typed fields to click-topic records.
+
+    The payload is parsed as VARIANT, which keeps JSON token types: a click count
+    written as a number (3 or 3.0) is accepted, the text "3" is not. uid must be a
+    non-empty string, event_time a digit string (epoch ms), os_type a string, and
+    click_count a whole number from 0 to 9. With ``timed`` the event time must also be one
+    that a timestamp can hold, up to the year 9999; without, such an event has a null time.
+
+    The parser ignores text after a value, so the payload is parsed as the first of two
+    elements. The second is a mark made from the payload: when it isn't found in its place,
+    the payload was more or less than one value.
+
+    Lambdas hold the parsed payload, and exploding the one result keeps later filters from
+    being merged into it, so each payload is parsed once.
+    """
+    mark = F.xxhash64("value")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def only_value(parsed: Column) -> Column:
+        whole = (F.try_variant_get(parsed, "$[1]", "long") == mark) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    values = F.transform(F.array(pair), only_value)
+    decoded = records.select("kafka_partition", "kafka_offset", "kafka_ts", "value",
+                             F.explode_outer(F.transform(values, _click_fields)).alias("click"))
+    decoded = decoded.select("kafka_partition", "kafka_offset", "kafka_ts", "value", "click.*")
+    return decoded.withColumn("ok", F.col("ok") & F.col("event_time").isNotNull()) if timed else decoded
+
+
+def click_records(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None = None,
+                  timed: bool = True) -> DataFrame:
     stream = topic_stream(spark, topic_path, max_files_per_trigger)
-    return decode_clicks(stream.filter(F.col("topic") == CLICK_TOPIC))
+    return decode_clicks(stream.filter(F.col("topic") == CLICK_TOPIC), timed)
 
 
-def valid_clicks(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    return click_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
+def valid_clicks(spark: SparkSession, topic_path: str | DataFrame, max_files_per_trigger: int | None = None,
+                 timed: bool = False) -> DataFrame:
+    return click_records(spark, topic_path, max_files_per_trigger, timed).filter("ok").drop("ok", "value")
 
 
 EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "uid", "event_time", "os_type", "click_count"]
@@ -128,7 +141,7 @@ def click_batch_totals(spark: SparkSession, topic_path: str | DataFrame, out_dir
 
     def add(batch: DataFrame, batch_id: int) -> None:
         store.add(batch.groupBy(batch_start(F.col("kafka_ts"), seconds).alias("batch_start"), "os_type").agg(
-            F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id)
+            F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id, span="batch_start")
 
     run_available(valid_clicks(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", add,
                   output_mode="append", interval=interval)
@@ -274,13 +287,13 @@ def clicks_per_minute(spark: SparkSession, topic_path: str | DataFrame, out_dir:
     watermark of the same delay has no state to close and one event with a wrong date
     can't make later ones late.
     """
-    events = valid_clicks(spark, topic_path, max_files_per_trigger)
+    events = valid_clicks(spark, topic_path, max_files_per_trigger, timed=True)
     on_time = events.filter(F.col("kafka_ts") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
     store = KeyedStore(f"{out_dir}/store", ["window_start", "os_type"], MINUTE_SCHEMA)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         store.add(batch.groupBy(batch_start(F.col("event_time"), 60).alias("window_start"), "os_type").agg(
-            F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id)
+            F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")), batch_id, span="window_start")
 
     run_available(on_time.withWatermark("event_time", lateness), f"{out_dir}/checkpoint", add, output_mode="append", interval=interval)
     return store.read(spark)
@@ -322,7 +335,7 @@ def click_sessions(spark: SparkSession, topic_path: str | DataFrame, out_dir: st
         daily = merge_sessions(events.withColumn("day", F.date_trunc("day", "session_start")), gap, "day")
         merge_sessions(daily, gap).write.mode("overwrite").parquet(f"{out_dir}/parts/version={batch_id}")
 
-    run_available(valid_clicks(spark, topic_path, max_files_per_trigger), f"{out_dir}/checkpoint", write,
+    run_available(valid_clicks(spark, topic_path, max_files_per_trigger, timed=True), f"{out_dir}/checkpoint", write,
                   output_mode="append", interval=interval)
     return merge_sessions(spark.read.schema(SESSION_SCHEMA).parquet(f"{out_dir}/parts"), gap)
 

@@ -10,14 +10,20 @@ For an event (user u rates movie i with score s at time t):
 * a candidate's predicted score is the similarity-weighted mean of the recent scores,
   over the recent movies that are similar to the candidate (i always is).
 
-Each micro-batch keeps its events and writes its recommendations under its batch id, and
-reads the events of earlier ids only, so replays rewrite the same files.
+Each user's ratings, from the history and the stream, are the state of the streaming query.
+It is filled from the history once; from then on a micro-batch touches the users of its
+events alone and never reads the history again. A batch writes its events and
+recommendations under its batch id, so replays rewrite the same files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from kestrel.functions.ratings import valid_ratings
 from kestrel.operators.pairs import usable_vectors, with_row_dot
@@ -28,8 +34,15 @@ from kestrel.streaming.rating_events import rating_records
 from kestrel.streaming.runner import run_available
 
 EVENT_KEY = ["kafka_partition", "kafka_offset"]
-ARRIVAL = ["kafka_ts", *EVENT_KEY]
-EVENT_COLUMNS = ["user_id", "movie_id", "score", "ts", *ARRIVAL]
+#: A user's rating: when it was given, when and where it arrived (history: long ago), and what.
+RATING = np.dtype([("ts", "i8"), ("arrived", "i8"), ("partition", "i4"), ("offset", "i8"), ("movie", "i8"), ("score", "f8")])
+LONG_AGO = -(2**63)
+CONTEXT = """kafka_partition int, kafka_offset long, user_id long, movie_id long, score double, ts long,
+    rated array<long>, recent array<struct<movie_id: long, score: double>>"""
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 def similarity_tables(ratings: DataFrame, threshold: float = 0.4) -> tuple[DataFrame, DataFrame]:
@@ -53,47 +66,77 @@ def flat_neighbours(sims: DataFrame) -> DataFrame:
         "movie_id", "pos", F.col("s.item_id").alias("cand"), F.col("s.score").alias("sim"))
 
 
-def rated_tables(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct (user_id, cand) pairs rated, rated count per user) of the history."""
-    rated = history.select("user_id", F.col("movie_id").alias("cand")).distinct()
-    return rated, rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-
-
-def recommend_for_events(events: DataFrame, history: DataFrame, unit: DataFrame, neighbours: DataFrame,
-                         k_similar: int = 20, k_recent: int = 20, threshold: float = 0.4,
-                         rated: DataFrame | None = None, rated_count: DataFrame | None = None,
-                         streamed: DataFrame | None = None) -> DataFrame:
-    """Recommendations for a batch of events; see the module description.
+def event_contexts(user: int, known: np.ndarray, new: np.ndarray, k_recent: int = 20) -> tuple[np.ndarray, list[Row]]:
+    """A user's ratings with the ``new`` ones, and what each of these needs to be served.
 
-    ``neighbours`` is :func:`flat_neighbours` of the similarity lists and ``streamed`` holds
-    the events of earlier batches. A user who rated r movies can exclude at most r entries
-    of a sorted list, so the first ``k_similar + r`` entries always hold the best
-    ``k_similar`` unrated ones: only that prefix is joined and checked against the user's
-    ratings. Ratings are read for the users of the batch alone.
+    That is the movies rated before the event arrived, and the ``k_recent`` latest ratings
+    given up to its own time, itself included. Both arguments hold RATING records.
     """
-    users = events.select("user_id").distinct()
-    ev = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"), F.struct(*ARRIVAL).alias("at"))
-    if rated is None or rated_count is None:
-        rated, rated_count = rated_tables(history)
-    arrived = events.select(*EVENT_COLUMNS)
-    if streamed is not None:
-        arrived = arrived.unionByName(streamed.select(*EVENT_COLUMNS).join(users, "user_id", "left_semi"))
-    first = arrived.groupBy("user_id", F.col("movie_id").alias("cand")).agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-    also = first.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_streamed"))
-    known = F.coalesce("n_rated", F.lit(0)) + F.col("n_streamed")
-    limited = ev.join(rated_count, "user_id", "left").join(also, "user_id").withColumn("prefix_len", F.lit(k_similar) + known)
+    ratings = np.concatenate([known, new])
+    ratings = ratings[np.lexsort((-ratings["movie"], ratings["offset"], ratings["partition"], ratings["arrived"], ratings["ts"]))]
+    at, part, offset = ratings["arrived"], ratings["partition"], ratings["offset"]
+    rows = []
+    for event in new:
+        same = at == event["arrived"]
+        place = int(np.flatnonzero(same & (part == event["partition"]) & (offset == event["offset"]))[0])
+        earlier = (at < event["arrived"]) | same & (
+            (part < event["partition"]) | (part == event["partition"]) & (offset < event["offset"]))
+        recent = ratings[max(0, place + 1 - k_recent) : place + 1]
+        rows.append(Row(
+            kafka_partition=int(event["partition"]), kafka_offset=int(event["offset"]), user_id=user,
+            movie_id=int(event["movie"]), score=float(event["score"]), ts=int(event["ts"]),
+            rated=np.unique(ratings["movie"][earlier]).tolist(),
+            recent=[Row(movie_id=m, score=s) for m, s in zip(recent["movie"].tolist(), recent["score"].tolist())]))
+    return ratings, rows
+
+
+class UserRatings(StatefulProcessor):
+    """Keeps the ratings of each user and adds them to the user's events."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.ratings = handle.getValueState("ratings", "packed binary")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
+        history = [(r["ts"], LONG_AGO, -1, -1, r["movie_id"], r["score"]) for r in initialState["ratings"]]
+        self.ratings.update((np.array(history, dtype=RATING).tobytes(),))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        new = np.array([(r["ts"], r["arrived"], r["kafka_partition"], r["kafka_offset"], r["movie_id"], r["score"]) for r in rows], dtype=RATING)
+        stored = self.ratings.get()
+        known = np.frombuffer(bytes(stored[0]) if stored else b"", dtype=RATING)
+        ratings, contexts = event_contexts(key[0], known, new)
+        self.ratings.update((ratings.tobytes(),))
+        yield from contexts
+
+    def close(self) -> None:
+        pass
+
+
+def with_contexts(events: DataFrame, history: DataFrame) -> DataFrame:
+    """The stream's events with the movies their users rated before and rated last (CONTEXT)."""
+    past = history.groupBy("user_id").agg(F.collect_list(F.struct("ts", "movie_id", "score")).alias("ratings"))
+    events = events.withColumn("arrived", F.unix_micros("kafka_ts")).drop("kafka_ts")
+    return events.groupBy("user_id").transformWithState(
+        UserRatings(), CONTEXT, "Append", "None", initialState=past.groupBy("user_id"))
+
+
+def recommend_for_events(events: DataFrame, unit: DataFrame, neighbours: DataFrame, k_similar: int = 20,
+                         threshold: float = 0.4) -> DataFrame:
+    """Recommendations for events with their contexts; see the module description.
+
+    ``neighbours`` is :func:`flat_neighbours` of the similarity lists. A user who rated r
+    movies can exclude at most r entries of a sorted list, so the first ``k_similar + r``
+    entries always hold the best ``k_similar`` unrated ones: only that prefix is joined and
+    checked against the user's ratings.
+    """
+    limited = events.select(*EVENT_KEY, "user_id", F.col("movie_id").alias("event_movie"),
+                            (F.size("rated") + k_similar).alias("prefix_len"))
     prefix = neighbours.join(limited, (neighbours.movie_id == limited.event_movie) & (neighbours.pos < limited.prefix_len))
-    prefix = prefix.select(*EVENT_KEY, "user_id", "event_movie", "at", "pos", "cand", "sim")
-    unrated = prefix.join(rated, ["user_id", "cand"], "left_anti").join(first, ["user_id", "cand"], "left")
-    unrated = unrated.filter(F.col("first").isNull() | (F.col("first") >= F.col("at"))).drop("at", "first")
-    best = top_k_per_group(unrated, EVENT_KEY, [F.asc("pos")], k_similar)
-    # One pass over each user's ratings in time order; the last k_recent up to an event are its recent ones.
-    past = history.join(users, "user_id", "left_semi").select("user_id", "movie_id", "score", "ts")
-    timeline = past.unionByName(arrived, allowMissingColumns=True)
-    order = Window.partitionBy("user_id").orderBy("ts", F.asc_nulls_first("kafka_ts"), *EVENT_KEY, F.desc("movie_id"))
-    last = F.collect_list(F.struct("movie_id", "score")).over(order.rowsBetween(1 - k_recent, 0))
-    recent = timeline.withColumn("last", last).join(events.select(*EVENT_KEY), EVENT_KEY, "left_semi").select(
-        *EVENT_KEY, F.explode("last").alias("l")).select(*EVENT_KEY, F.col("l.movie_id").alias("r"), F.col("l.score").alias("r_score"))
+    prefix = prefix.select(*EVENT_KEY, "user_id", "event_movie", "pos", "cand", "sim")
+    rated = events.select(*EVENT_KEY, F.explode("rated").alias("cand"))
+    best = top_k_per_group(prefix.join(rated, [*EVENT_KEY, "cand"], "left_anti"), EVENT_KEY, [F.asc("pos")], k_similar)
+    recent = events.select(*EVENT_KEY, F.inline("recent")).select(
+        *EVENT_KEY, F.col("movie_id").alias("r"), F.col("score").alias("r_score"))
     pairs = (best.select(*EVENT_KEY, "cand").join(recent, EVENT_KEY)
              .join(unit.select(F.col("movie_id").alias("cand"), F.col("vec").alias("cv")), "cand")
              .join(unit.select(F.col("movie_id").alias("r"), F.col("vec").alias("rv")), "r"))
@@ -124,22 +167,16 @@ def online_recommendations(spark: SparkSession, topic_path: str | DataFrame, rat
         f"{out_dir}/neighbours")
     unit = spark.read.parquet(f"{similarity_dir}/movie_factors")
     neighbours = spark.read.parquet(f"{out_dir}/neighbours")
-    # The rated sets are static: computed once, not in every micro-batch.
-    rated, rated_count = rated_tables(history)
-    rated.write.mode("overwrite").parquet(f"{out_dir}/rated")
-    rated_count.write.mode("overwrite").parquet(f"{out_dir}/rated_count")
-    rated, rated_count = spark.read.parquet(f"{out_dir}/rated"), spark.read.parquet(f"{out_dir}/rated_count")
     events = rating_records(spark, topic_path, max_files_per_trigger).filter("ok").drop("ok", "value")
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/events/version={batch_id}")
-        kept = spark.read.parquet(f"{out_dir}/events")
-        recommend_for_events(
-            kept.filter(F.col("version") == batch_id), history, unit, neighbours, rated=rated, rated_count=rated_count,
-            streamed=kept.filter(F.col("version") < batch_id),
-        ).write.mode("overwrite").parquet(f"{out_dir}/recommendations/version={batch_id}")
-
-    run_available(events, f"{out_dir}/checkpoint", serve, output_mode="append", interval=interval)
+        batch.write.mode("overwrite").parquet(f"{out_dir}/events/version={batch_id}")
+        kept = spark.read.schema(batch.schema).parquet(f"{out_dir}/events/version={batch_id}")
+        recommend_for_events(kept, unit, neighbours).write.mode("overwrite").parquet(
+            f"{out_dir}/recommendations/version={batch_id}")
+
+    run_available(with_contexts(events, history), f"{out_dir}/checkpoint", serve, output_mode="append",
+                  interval=interval, settings=STATE_STORE)
     return spark.read.parquet(f"{out_dir}/recommendations").drop("version")
 
 

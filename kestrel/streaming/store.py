@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,22 +52,31 @@ class KeyedStore:
             marker, fs = self._fs(spark, f"{self.path}/_full/version={version}")
             fs.mkdirs(marker)
 
-    def add(self, sums: DataFrame, version: int) -> None:
+    def add(self, sums: DataFrame, version: int, span: str | None = None) -> None:
         """Add a batch's sums (one row per key) to the values of earlier versions.
 
+        ``span`` names a key that is alike for rows of one batch, such as an interval: stored
+        rows outside the batch's own span are skipped by their files' statistics.
         Only versions below ``version`` are read, so replaying the batch writes the same
         values again, and a key may get more at any later time.
         """
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        older = self.read(sums.sparkSession, before=version).select(*self.keys, *(F.col(c).alias(f"_{c}") for c in values))
+        touched = None
+        if span:
+            sums = sums.persist()
+            low, high = sums.agg(F.min(span), F.max(span)).first()
+            touched = F.col(span).between(F.lit(low), F.lit(high)) if low is not None else F.lit(False)
+        older = self.read(sums.sparkSession, before=version, where=touched).select(*self.keys, *(F.col(c).alias(f"_{c}") for c in values))
         same = F.lit(True)
         for key in self.keys:
             same = same & sums[key].eqNullSafe(older[key])
         total = [(sums[c] + F.coalesce(older[f"_{c}"], F.lit(0))).alias(c) for c in values]
         self.write(sums.join(older, same, "left").select(*(sums[k] for k in self.keys), *total), version)
+        if span:
+            sums.unpersist()
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Latest row per key, considering versions below ``before`` when given."""
+    def read(self, spark: SparkSession, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """Latest row per key, of versions below ``before`` and keys that pass ``where`` if given."""
         written = [v for v in self._versions(spark, self.path) if before is None or v < before]
         if not written:
             return spark.createDataFrame([], self.schema)
@@ -78,6 +87,8 @@ class KeyedStore:
         rows = rows.filter(F.col("version") >= start)
         if before is not None:
             rows = rows.filter(F.col("version") < before)
+        if where is not None:
+            rows = rows.filter(where)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "version").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

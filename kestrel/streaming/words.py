@@ -42,7 +42,7 @@ def batch_word_count(spark: SparkSession, topic_path: str | DataFrame, out_dir:
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.window("kafka_ts", f"{seconds} seconds").start.alias("batch_start"), "word").agg(
             F.count(F.lit(1)).alias("count"))
-        store.add(counts, batch_id)
+        store.add(counts, batch_id, span="batch_start")
         if show:
             counts.orderBy("batch_start", F.desc("count")).show(20, truncate=False)
 

@@ -18,13 +18,33 @@ def test_decode_cases(spark):
         '{"uid":"u1","event_time":"1477958419418","os_type":"IOS","click_count":10}',
         '{"uid":"u1","event_time":"1477958419418","os_type":"IOS"}',
         '{"uid":"u1","event_ti',
+        '{"uid":"u1","event_time":"1477958419418\\n","os_type":"IOS","click_count":3}',
         "",
         None,
     ]
     df = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
                                "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
     got = [r.ok for r in C.decode_clicks(df).orderBy("kafka_offset").collect()]
-    assert got == [True, True] + [False] * 10
+    assert got == [True, True] + [False] * 11
+
+
+def test_events_beyond_all_timestamps_count_but_have_no_time(spark):
+    # A made-up event in a far year.
+    value = '{"uid":"u1","event_time":"99999999999999999999999","os_type":"IOS","click_count":3}'
+    df = spark.createDataFrame([(0, 1, None, value)], "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+    assert not C.decode_clicks(df).first().ok
+    row = C.decode_clicks(df, timed=False).first()
+    assert row.ok and row.event_time is None and row.click_count == 3
+
+
+def test_payloads_are_parsed_once(spark):
+    df = spark.createDataFrame([(0, 1, None, "{}")], "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+    key = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000")
+    plan = C.decode_clicks(df).filter("ok").drop("ok", "value")._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.set(key, before)
+    assert plan.lower().count("parsejson") == 1
 
 
 def test_stream_jobs_match_sql(spark, sf001):

@@ -1,13 +1,22 @@
 import math
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from kestrel.streaming import online as O
 
 
+def contexts(spark, history, *events):
+    """Contexts of made-up events (arrival, movie, score, ts) of user 1, one after another."""
+    known, rows = np.array([(t, O.LONG_AGO, -1, -1, m, s) for u, m, s, t in history if u == 1], dtype=O.RATING), []
+    for at, movie, score, ts in events:
+        known, rows = O.event_contexts(1, known, np.array([(ts, at, 0, at, movie, score)], dtype=O.RATING))
+    return spark.createDataFrame(rows, O.CONTEXT)
+
+
 def test_small_case_by_hand(spark):
     # Made-up history, similarity pairs and one event.
-    history = spark.createDataFrame(
-        [(1, 10, 4.0, 100), (1, 11, 2.0, 200), (1, 12, 5.0, 900), (2, 13, 3.0, 50)],
-        "user_id long, movie_id long, score double, ts long")
+    history = [(1, 10, 4.0, 100), (1, 11, 2.0, 200), (1, 12, 5.0, 900), (2, 13, 3.0, 50)]
     # Unit vectors in the plane: cosine is the cosine of the angle between them.
     angles = {20: 0.0, 30: 0.45, 31: 0.64, 11: 0.79, 10: 1.3, 12: 1.2}
     unit = spark.createDataFrame([(m, [math.cos(a), math.sin(a)]) for m, a in angles.items()],
@@ -16,10 +25,9 @@ def test_small_case_by_hand(spark):
     from kestrel.plans.recommend import similar_items
 
     sims = similar_items(usable_vectors(unit, "movie_id", "vec"), 0.4).withColumnRenamed("item_id", "movie_id")
-    events = spark.createDataFrame([(0, 7, 7, 1, 20, 3.0, 300)],
-                                   "kafka_partition int, kafka_offset long, kafka_ts long, user_id long, movie_id long, score double, ts long")
     neighbours = O.flat_neighbours(sims)
-    got = {r.rec_movie_id: r for r in O.recommend_for_events(events, history, unit, neighbours).collect()}
+    events = contexts(spark, history, (7, 20, 3.0, 300))
+    got = {r.rec_movie_id: r for r in O.recommend_for_events(events, unit, neighbours).collect()}
     # 11 and 10 are already rated; 30 and 31 remain, ranked by similarity to 20.
     assert set(got) == {30, 31} and got[30].rank == 1 and got[31].rank == 2
     # Recent: the event (20: 3.0) and earlier rows 10 (4.0), 11 (2.0); row 12 is later than the event.
@@ -33,13 +41,48 @@ def test_small_case_by_hand(spark):
         assert math.isclose(got[cand].predicted_score, num / den)
 
     # Had the user rated 30 earlier in the stream, it would not be recommended but count as recent.
-    earlier = events.selectExpr("0 kafka_partition", "6L kafka_offset", "6L kafka_ts", "1L user_id", "30L movie_id", "5D score", "250L ts")
-    later = O.recommend_for_events(events, history, unit, neighbours, streamed=earlier).collect()
+    events = contexts(spark, history, (6, 30, 5.0, 250), (7, 20, 3.0, 300))
+    later = O.recommend_for_events(events, unit, neighbours).collect()
     assert [(r.rec_movie_id, r.rank) for r in later] == [(31, 1)]
     num = w(31, 20) * 3.0 + w(31, 10) * 4.0 + w(31, 11) * 2.0 + w(31, 30) * 5.0
     assert math.isclose(later[0].predicted_score, num / (w(31, 20) + w(31, 10) + w(31, 11) + w(31, 30)))
 
 
+def test_state_holds_what_a_scan_of_the_history_finds(spark, sf0001, tmp_path):
+    """Contexts from a stream cut into files, the latest first, against all ratings so far."""
+    from kestrel.functions.ratings import valid_ratings
+    from kestrel.streaming.rating_events import rating_records
+
+    records = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    cuts = records.filter("topic = 'ratings'").approxQuantile("kafka_offset", [0.3, 0.6], 0)
+    parts = [F.col("kafka_offset") > cuts[1], (F.col("kafka_offset") > cuts[0]) & (F.col("kafka_offset") <= cuts[1]),
+             F.col("kafka_offset") <= cuts[0]]
+    for part in parts:
+        records.filter(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+    history = valid_ratings(spark.read.parquet(f"{sf0001}/movie_ratings.parquet")).select("user_id", "movie_id", "score", "ts")
+    batches = []
+    events = rating_records(spark, str(tmp_path / "topic"), 1).filter("ok").drop("ok", "value")
+    O.run_available(O.with_contexts(events, history), str(tmp_path / "state"),
+                    lambda batch, _: batches.append(batch.collect()), output_mode="append", settings=O.STATE_STORE)
+    arrival = {(r.kafka_partition, r.kafka_offset): (r.kafka_ts, r.kafka_partition, r.kafka_offset)
+               for r in records.filter("topic = 'ratings'").collect()}
+    past, streamed = {}, {}
+    for r in history.collect():
+        past.setdefault(r.user_id, []).append(r)
+    batches = [b for b in batches if b]
+    assert len(batches) == 3
+    for batch in batches:
+        for r in batch:
+            streamed.setdefault(r.user_id, []).append(r)
+        for r in batch:
+            at, known, new = arrival[r.kafka_partition, r.kafka_offset], past.get(r.user_id, []), streamed[r.user_id]
+            stamp = lambda e: arrival[e.kafka_partition, e.kafka_offset]
+            assert r.rated == sorted({h.movie_id for h in known} | {e.movie_id for e in new if stamp(e) < at})
+            line = sorted([((h.ts, 0, (), -h.movie_id), h) for h in known] + [((e.ts, 1, stamp(e), -e.movie_id), e) for e in new], key=lambda x: x[0])
+            place = next(i for i, (_, e) in enumerate(line) if e is r)
+            assert [tuple(x) for x in r.recent] == [(e.movie_id, e.score) for _, e in line[max(0, place - 19) : place + 1]]
+
+
 def test_job_properties(spark, sf001, tmp_path):
     recs = O.online_recommendations_job(spark, sf001, out_dir=str(tmp_path / "online"))
     rows = recs.collect()
@@ -49,7 +92,8 @@ def test_job_properties(spark, sf001, tmp_path):
     history = {(r.user_id, r.movie_id) for r in valid_ratings(raw).collect()}
     assert all((r.user_id, r.rec_movie_id) not in history for r in rows)
     events = spark.read.parquet(str(tmp_path / "online" / "events")).collect()
-    arrival = {(e.kafka_partition, e.kafka_offset): (e.kafka_ts, e.kafka_partition, e.kafka_offset) for e in events}
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet").filter("topic = 'ratings'").collect()
+    arrival = {(e.kafka_partition, e.kafka_offset): (e.kafka_ts, e.kafka_partition, e.kafka_offset) for e in records}
     first = {}
     for e in events:
         at = arrival[e.kafka_partition, e.kafka_offset]
