@@ -87,3 +87,39 @@ def access_log_report(log: DataFrame, out_dir: str) -> DataFrame:
 
 def access_log_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return access_log_report(table(spark, data_dir, "access_log"), out_dir or run_folder(spark, "access_log_report"))
+
+
+#: The first and last millisecond that a timestamp can show, in the years 1 and 9999.
+TIMES = (-62_135_596_800_000, 253_402_300_799_999)
+#: Sketches of 2^14 counters: a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def store_hourly_devices(traffic: DataFrame, store: str) -> None:
+    """Add one distinct-count sketch of the devices of each hour in ``traffic`` to the store.
+
+    An hour may come in parts, or again: sketches merge, and count each device once.
+    """
+    rows = traffic.where(F.col("ts").between(*TIMES)).select(F.floor(F.col("ts") / 3_600_000).alias("hour"), "device")
+    hours = rows.groupBy("hour").agg(F.hll_sketch_agg("device", SKETCH_BITS).alias("devices"))
+    hours.write.mode("append").parquet(store)
+
+
+def daily_active_devices(summaries: DataFrame) -> DataFrame:
+    """(day, devices, devices_7d): distinct devices on each UTC day and in the week that ends with it.
+
+    Answered from the stored hourly sketches alone. Days without traffic get no row.
+    """
+    days = summaries.groupBy(F.floor(F.col("hour") / 24).cast("int").alias("number")).agg(F.hll_union_agg("devices").alias("devices"))
+    shares = days.select("devices", "number", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("later"))
+    own = F.when(F.col("later") == 0, F.hll_sketch_estimate("devices"))
+    weeks = shares.groupBy((F.col("number") + F.col("later")).alias("number")).agg(
+        F.max(own).alias("devices"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices_7d"))
+    return weeks.where("devices is not null").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), "number").alias("day"), "devices", "devices_7d")
+
+
+def daily_active_devices_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    store = store or run_folder(spark, "hourly_devices")
+    store_hourly_devices(table(spark, data_dir, "app_traffic"), store)
+    return daily_active_devices(spark.read.parquet(store))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.metrics import binary_curve_areas
-from kestrel.operators.text import load_dictionary, segment, term_weights, tokenize
+from kestrel.operators.text import load_dictionary, segment, segment_likeliest, term_weights, tokenize
 from kestrel.session import run_folder
 from kestrel.sources.sinks import save_table
 from kestrel.sources.tables import table
@@ -67,6 +67,19 @@ def segment_and_store_job(spark: SparkSession, data_dir: str, table_name: str =
     return segment_and_store(spark, f"{base}/sentences.parquet", f"{base}/lexicon.parquet", table_name, where)
 
 
+def segment_likeliest_words(sentences: DataFrame, lexicon: DataFrame, table_name: str, location: str) -> DataFrame:
+    """Split sentences into their likeliest words and save them as a catalogue table."""
+    segmented = segment_likeliest(sentences, lexicon, "sentence_id", "sentence", keep=["label"])
+    save_table(segmented, table_name, location)
+    return sentences.sparkSession.read.parquet(location)
+
+
+def segment_likeliest_words_job(spark: SparkSession, data_dir: str, table_name: str = "likeliest_words",
+                                location: str | None = None) -> DataFrame:
+    where = location or run_folder(spark, "segment_likeliest_words")
+    return segment_likeliest_words(table(spark, data_dir, "sentences"), table(spark, data_dir, "lexicon"), table_name, where)
+
+
 def text_logistic_holdout_job(spark: SparkSession, data_dir: str, num_features: int = 4096,
                               reg: float = 0.01) -> DataFrame:
     """Hashed-presence TF-IDF and logistic regression; train on sentence_id % 10 < 7."""

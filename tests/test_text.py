@@ -1,9 +1,12 @@
 import math
+from fractions import Fraction
+from itertools import product
+from math import prod
 
 import numpy as np
 
 from kestrel.operators.metrics import binary_curve_areas
-from kestrel.operators.text import load_dictionary, segment, tokenize
+from kestrel.operators.text import LikeliestSplit, load_dictionary, segment, segment_likeliest, tokenize
 from kestrel.plans import text as X
 
 from conftest import assert_same_rows
@@ -33,6 +36,46 @@ def test_segment_brute_force(spark, sf001):
     assert len(got) == sentences.count()
 
 
+def test_large_dictionaries_are_joined(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/sentences.parquet")
+    words = load_dictionary(spark.read.parquet(f"{sf0001}/lexicon.parquet"))
+    trie = segment(docs, words, "sentence_id", "sentence", keep=["label"], sep="/")
+    joined = segment(docs, words, "sentence_id", "sentence", keep=["label"], sep="/", trie_words=10)
+    assert sorted(map(tuple, trie.collect())) == sorted(map(tuple, joined.collect()))
+    assert "Exchange" not in trie._jdf.queryExecution().executedPlan().toString()
+
+
+def test_likeliest_split_matches_all_splits():
+    """Short made-up texts against every way to cut them, with exact weights and many ties."""
+    rng = np.random.default_rng(1)
+    for _ in range(150):
+        words = {"".join(rng.choice(list("abc"), rng.integers(1, 4))) for _ in range(rng.integers(1, 9))}
+        frequencies = {w: int(rng.choice([1, 2, 4, 8])) for w in words}
+        total, rarest = sum(frequencies.values()), min(frequencies.values())
+        text = "".join(rng.choice(list("abcd"), rng.integers(0, 8)))
+        best = None
+        for cuts in product([False, True], repeat=max(0, len(text) - 1)):
+            places = [0, *(i + 1 for i, cut in enumerate(cuts) if cut), len(text)]
+            pieces = [text[a:b] for a, b in zip(places, places[1:])] if text else []
+            if all(len(p) == 1 or p in frequencies for p in pieces):
+                weight = prod(Fraction(frequencies.get(p, rarest), total) for p in pieces)
+                best = max(best or (weight, [], []), (weight, [len(p) for p in pieces], pieces))
+        assert LikeliestSplit(frequencies).split(text) == best[2]
+
+
+def test_likeliest_words_of_sentences(spark, sf0001, tmp_path):
+    lexicon = spark.createDataFrame(
+        [("研究", 60), (" 研究生 ", 30), ("研究生", 2), ("生命", 50), ("命", 10), ("", 900), ("生", 0)], "word string, freq long")
+    docs = spark.createDataFrame([(1, "研究生命"), (2, None), (3, ""), (4, "x 研究生")], "id int, t string")
+    rows = segment_likeliest(docs, lexicon, "id", "t").collect()
+    assert {r.id: r.segmented for r in rows} == {1: "研究/生命", 3: "", 4: "研究生"}
+    for _ in range(2):  # the second run overwrites the first
+        out = X.segment_likeliest_words_job(spark, sf0001, table_name="likeliest_test", location=str(tmp_path / "words"))
+    want = spark.read.parquet(f"{sf0001}/sentences.parquet").filter("sentence is not null").count()
+    assert out.count() == spark.table("likeliest_test").count() == want
+    assert out.filter("segmented like '%/%'").count() > 0
+
+
 def test_segment_and_store_table(spark, sf001, tmp_path):
     df = X.segment_and_store_job(spark, sf001, table_name="seg_test", location=str(tmp_path / "seg"))
     assert df.count() == spark.table("seg_test").count()
