@@ -48,3 +48,12 @@ def test_ingest_splits_every_row(spark, sf001, tmp_path):
     # Rerun overwrites rather than appends.
     again = R.ingest_ratings_catalog_job(spark, sf001, out)
     assert again.count() == n_published
+
+
+def test_movies_liked_together(spark, data_root, sf0001):
+    # Made-up ratings: users 1 and 2 like movie 1, users 2 and 3 movie 2; re-ratings count once.
+    rows = [(1, 1, 5.0, 1), (2, 1, 4.0, 1), (2, 1, 1.0, 9), (2, 2, 4.0, 1), (2, 2, 5.0, 2), (3, 2, 5.0, 1), (3, 1, 3.0, 1), (3, 3, 6.0, 1)]
+    found = R.movies_liked_together(spark.createDataFrame(rows, "user_id long, movie_id long, score double, ts long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 1, 1 / 3), (2, 1, 1, 1, 1 / 3)]
+    for folder in (sf0001, f"{data_root}/odd"):
+        assert_same_rows(R.movies_liked_together_job(spark, folder), R.MOVIES_LIKED_TOGETHER_SQL, folder, ["movie_ratings"])
