@@ -70,3 +70,36 @@ def test_top_k_pairs_either_side_copied(spark):
         for r in top_k_pairs(u, it, 3, block_rows=block_rows).orderBy("left_id", "rank").collect():
             got.setdefault(r.left_id, []).append(r.right_id)
         assert got == want
+
+
+def _shuffled_after_scoring(df) -> bool:
+    """Whether rows that a Python task made are shuffled again."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan[: plan.index("MapInArrow")]
+
+
+def test_scores_are_not_shuffled(spark, sf0001):
+    factors = R.stored_factors(spark, sf0001)
+    assert not _shuffled_after_scoring(R.rank_all_items_fixed_job(spark, sf0001))
+    assert not _shuffled_after_scoring(R.top_k_pairs(factors, factors, 5))
+
+
+def test_best_lists_with_ties_seen_items_and_a_least_score(spark):
+    """Made-up whole-number vectors, so that many scores tie."""
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    left, right = rng.integers(-2, 3, (30, 3)).astype(float), rng.integers(-2, 3, (400, 3)).astype(float)
+    seen = [rng.choice(400, i * 13, replace=False).tolist() for i in range(30)]
+    users = usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(left)], "id long, v array<double>"), "id", "v")
+    users = users.join(spark.createDataFrame(list(enumerate(seen)), "id long, seen array<long>"), "id")
+    items = usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(right)], "id long, v array<double>"), "id", "v")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    try:
+        rows = R.top_k_pairs(users, items, 6, min_score=0.0, block_rows=8).orderBy("left_id", "rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    scores = left @ right.T
+    want = [(i, j, s) for i in range(30) for s, j in sorted(
+        ((int(scores[i, j]), j) for j in range(400) if scores[i, j] > 0 and j not in seen[i]), key=lambda x: (-x[0], x[1]))[:6]]
+    assert [(r.left_id, r.right_id, r.score) for r in rows] == want
