@@ -84,6 +84,13 @@ def test_scores_are_not_shuffled(spark, sf0001):
     assert not _shuffled_after_scoring(R.top_k_pairs(factors, factors, 5))
 
 
+def test_approx_pairs_are_found_once_each_way(spark, sf0001):
+    pairs = R.similar_items_approx(R.stored_factors(spark, sf0001, unit=True), cells=12, block_rows=60)
+    assert not _shuffled_after_scoring(pairs)
+    rows = [(r.item_id, r.other_id) for r in pairs.collect()]
+    assert len(set(rows)) == len(rows) > 0 and {(b, a) for a, b in rows} == set(rows)
+
+
 def test_best_lists_with_ties_seen_items_and_a_least_score(spark):
     """Made-up whole-number vectors, so that many scores tie."""
     import numpy as np
