@@ -91,6 +91,13 @@ def test_approx_pairs_are_found_once_each_way(spark, sf0001):
     assert len(set(rows)) == len(rows) > 0 and {(b, a) for a, b in rows} == set(rows)
 
 
+def test_block_size_follows_vector_length(spark):
+    from kestrel.operators.pairs import BLOCK_VALUES, _size
+
+    short, long = (spark.range(3).selectExpr("id", f"{dim} dim") for dim in (64, 1024))
+    assert _size(short) == (3, BLOCK_VALUES // 64) and _size(long) == (3, BLOCK_VALUES // 1024)
+
+
 def test_best_lists_with_ties_seen_items_and_a_least_score(spark):
     """Made-up whole-number vectors, so that many scores tie."""
     import numpy as np
