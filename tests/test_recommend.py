@@ -117,3 +117,13 @@ def test_best_lists_with_ties_seen_items_and_a_least_score(spark):
     want = [(i, j, s) for i in range(30) for s, j in sorted(
         ((int(scores[i, j]), j) for j in range(400) if scores[i, j] > 0 and j not in seen[i]), key=lambda x: (-x[0], x[1]))[:6]]
     assert [(r.left_id, r.right_id, r.score) for r in rows] == want
+
+
+def test_repeated_ids_share_a_list(spark):
+    """Made-up vectors, each of which comes twice."""
+    rows = [(i, [math.cos(i), math.sin(i)]) for i in range(20)]
+    once, twice = (usable_vectors(spark.createDataFrame(r, "id long, v array<double>"), "id", "v", unit=True) for r in (rows, rows * 2))
+    assert [r["rank"] for r in R.ranked_pairs(twice, once).where("left_id = 3").orderBy("rank").collect()] == list(range(1, 41))
+    assert R.top_k_pairs(twice, once, 5).groupBy("left_id").count().where("count != 5").count() == 0
+    pairs = [(r.item_id, r.other_id) for r in R.similar_items_approx(twice, cells=4).collect()]
+    assert len(set(pairs)) == len(pairs) > 0
