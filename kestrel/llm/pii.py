@@ -56,7 +56,6 @@ NEEDED = {
     "iban": "[A-Z]{2}[0-9]{2}",
     "code": "(?<![A-Za-z0-9_])[A-Za-z0-9_]{16}",
 }
-EXAMPLES = 20_000
 TREES, DEPTH = 10, 3
 PRECISION = 0.95
 CONTEXT = 24
@@ -205,8 +204,8 @@ def score_sql(model: GBTClassificationModel, features: tuple[str, ...]) -> str:
 def fit_scorer(docs: DataFrame, group: Group, precision: float = PRECISION) -> str | None:
     """Learn which loose spans of a group to keep: an SQL condition on a span ``m``, or None.
 
-    A phone number is an example twice, with and without its country code. At most EXAMPLES
-    spans, those of the lowest hashes, are used. A fifth of them is held out to find the
+    All such spans of the corpus are used. A phone number is an example twice, with and
+    without its country code. A fifth of the spans is held out, by hash, to find the
     lowest score from which on ``precision`` of the spans are examples. None means that
     there are too few spans of either class, or that no score is good enough.
     """
@@ -220,7 +219,7 @@ def fit_scorer(docs: DataFrame, group: Group, precision: float = PRECISION) -> s
     local = F.col("m").withField("value", F.regexp_replace("m.value", "^[0-9]{1,3}[ .-]+", ""))
     forms = F.when(F.expr("label = 1 and right(m.before, 1) = '+'"), F.array("m", local)).otherwise(F.array("m"))
     rows = rows.select(F.explode(forms).alias("m"), "label")
-    rows = rows.withColumn("draw", F.xxhash64("m")).orderBy("draw", "m").limit(EXAMPLES)
+    rows = rows.withColumn("draw", F.xxhash64("m"))
     names = [f"f{i}" for i in range(len(group.features))]
     rows = rows.select("label", "draw", *(F.expr(f"double({f})").alias(n) for f, n in zip(group.features, names)))
     folder = run_folder(spark, "pii")
