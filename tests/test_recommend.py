@@ -1,5 +1,6 @@
 import math
 
+from kestrel.operators import pairs
 from kestrel.operators.pairs import pairs_above, usable_vectors
 from kestrel.plans import recommend as R
 
@@ -127,3 +128,21 @@ def test_repeated_ids_share_a_list(spark):
     assert R.top_k_pairs(twice, once, 5).groupBy("left_id").count().where("count != 5").count() == 0
     pairs = [(r.item_id, r.other_id) for r in R.similar_items_approx(twice, cells=4).collect()]
     assert len(set(pairs)) == len(pairs) > 0
+
+
+def test_given_pairs_travel_without_vectors(spark, monkeypatch):
+    """Made-up vectors in many blocks: every pair meets its two vectors, and no join carries them."""
+    monkeypatch.setattr(pairs, "LOOKUP_VALUES", 12)
+    left = spark.createDataFrame([(i, [float(i), 1.0, 0.5]) for i in range(20)], "id long, features array<float>")
+    right = spark.createDataFrame([(i * 7, [2.0, float(i), -1.0]) for i in range(9)], "id long, features array<float>")
+    wanted = [(u, m, f"{u}-{m}") for u in range(22) for m in range(0, 70, 7)] * 2
+    given = spark.createDataFrame(wanted, "u long, m long, note string")
+    scored = pairs.with_pair_scores(given, left, right, "u", "m")
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    rows = scored.collect()
+    assert sorted((r.u, r.m, r.note) for r in rows) == sorted(wanted)
+    for r in rows:
+        if r.u < 20 and r.m < 63:
+            assert r.score == 2 * r.u + r.m / 7 - 0.5
+        else:
+            assert math.isnan(r.score)
