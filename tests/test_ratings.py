@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import year_month
@@ -57,3 +58,17 @@ def test_movies_liked_together(spark, data_root, sf0001):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 1, 1 / 3), (2, 1, 1, 1, 1 / 3)]
     for folder in (sf0001, f"{data_root}/odd"):
         assert_same_rows(R.movies_liked_together_job(spark, folder), R.MOVIES_LIKED_TOGETHER_SQL, folder, ["movie_ratings"])
+
+
+def test_pairs_of_movies_are_not_shuffled(spark):
+    """One made-up user who likes 700 movies: only the best 5 of each movie and block leave the tasks."""
+    rows = [(1, m, 5.0, 1) for m in range(700)] + [(2, m, 4.0, 1) for m in range(0, 700, 7)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, score double, ts long")
+    found = {}
+    for r in R.movies_liked_together(ratings, k=5).orderBy("movie_id", "rank").collect():
+        found.setdefault(r.movie_id, []).append((r.other_id, r.both, r.similarity))
+    for m in range(700):
+        alike = [(o, 2 if m % 7 == o % 7 == 0 else 1, 1.0 if (m % 7 == 0) == (o % 7 == 0) else 0.5) for o in range(700) if o != m]
+        assert found[m] == sorted(alike, key=lambda x: (-x[2], x[0]))[:5]
+    mine = pa.table({"user_id": [1] * 700, "movie_id": range(700)})
+    assert len(R._liked_with(mine, mine, 5)) == 3500
