@@ -282,3 +282,11 @@ def test_packing_round_trip(spark, documents):
 def test_the_fullest_bin_closes_first():
     bins = packing.OpenBins(10, 2)
     assert [bins.place(n) for n in (6, 7, 8, 3, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0), (2, 8)]
+
+
+def test_trees_learn_from_every_span(spark, tmp_path, monkeypatch):
+    """Made-up codes, half of them called tokens: none of the 21,000 is left out."""
+    monkeypatch.setattr(pii, "run_folder", lambda *_: str(tmp_path / "spans"))
+    docs = spark.range(21_000).selectExpr("concat(if(id % 2 = 0, 'token=', 'commit '), md5(string(id))) as text")
+    assert pii.fit_scorer(docs, pii.GROUPS[1]) is not None
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == 21_000
