@@ -146,3 +146,16 @@ def test_given_pairs_travel_without_vectors(spark, monkeypatch):
             assert r.score == 2 * r.u + r.m / 7 - 0.5
         else:
             assert math.isnan(r.score)
+
+
+def test_similar_pairs_are_gathered_before_the_shuffle(spark):
+    """Made-up vectors: tasks hand on lists of an id's pairs, not single pairs."""
+    rows = [(i, [math.cos(i / 7.0), math.sin(i / 7.0)]) for i in range(60)]
+    items = usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", unit=True)
+    singles = sorted((r.left_id, r.right_id, r.score) for r in pairs_above(items, 0.5).collect())
+    lists = pairs_above(items, 0.5, lists=True).collect()
+    assert sorted((r.left_id, *p) for r in lists for p in zip(r.right_ids, r.scores)) == singles
+    assert 3 * len(lists) < len(singles)
+    nested = pairs.lists_above(items, 0.5, block_rows=9).collect()
+    assert all([(-p.score, p.right_id) for p in r.found] == sorted((-p.score, p.right_id) for p in r.found) for r in nested)
+    assert sum(len(r.found) for r in nested) == len(singles)
