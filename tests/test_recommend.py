@@ -159,3 +159,23 @@ def test_similar_pairs_are_gathered_before_the_shuffle(spark):
     nested = pairs.lists_above(items, 0.5, block_rows=9).collect()
     assert all([(-p.score, p.right_id) for p in r.found] == sorted((-p.score, p.right_id) for p in r.found) for r in nested)
     assert sum(len(r.found) for r in nested) == len(singles)
+
+
+def test_copies_of_a_vector_tie_wherever_they_stand():
+    """Made-up vectors, many of them equal: lists have exact scores, and equal vectors come by id."""
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    left, kinds = rng.normal(size=(37, 50)), rng.normal(size=(9, 50)) * 1e-30
+    # Two kinds differ by less than single precision shows.
+    kinds[1] = kinds[0] * (1 + 1e-12)
+    ids = rng.permutation(1003)
+    right = kinds[ids % 9]
+    best = pairs._Best(np.arange(37), left, None, 150, None)
+    for begin in range(0, 1003, 211):
+        best.add(ids[begin : begin + 211], right[begin : begin + 211])
+    (batch,) = best.done()
+    found = batch.column("right_id").to_numpy().reshape(37, 150)
+    scores = np.einsum("ij,kj->ik", left, kinds)
+    for row, score in zip(found, scores):
+        assert row.tolist() == sorted(range(1003), key=lambda i: (-score[i % 9], i))[:150]
